@@ -52,3 +52,22 @@ def snake_case_py(name: str) -> str:
     s = name.lower().replace("/", "")
     s = re.sub(r"[^a-z0-9]+", "_", s)
     return s.strip("_")
+
+
+def rank_quantile(col: str, q: float, n: Column, small: int = 100, accuracy: int = 10_000) -> Column:
+    """A value of the group whose 0-based rank is within ``n / 100`` of ``floor(q (n - 1))``.
+
+    ``percentile_approx`` is a mergeable sketch (partial aggregation, so a hot
+    group costs one sketch per task).  While a group holds fewer than
+    ``accuracy`` values the sketch is exact and returns the value of rank
+    ``ceil(p n) - 1``; for groups of up to ``small`` values, where the rank
+    must be exact, a percentage ``p`` is asked for each possible size so that
+    this rank is exactly ``floor(q (n - 1))``.  Larger groups use ``q``
+    itself, whose rank is off by at most one plus the sketch's ``n /
+    accuracy``.
+    """
+    import math
+
+    ps = [(math.floor(q * (m - 1)) + 0.5) / m for m in range(1, small + 1)] + [q]
+    qs = F.percentile_approx(col, [float(p) for p in ps], accuracy)
+    return F.when(n <= small, F.element_at(qs, n.cast("int"))).otherwise(F.element_at(qs, len(ps)))

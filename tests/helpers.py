@@ -40,6 +40,8 @@ def _norm(v):
         return int(v)
     if v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
     try:
         if pd.isna(v):
             return None
