@@ -15,10 +15,15 @@ ratios AS (
         CASE WHEN r.disk_space_request <> 0 THEN u.local_disk_space_usage / r.disk_space_request END AS disk_ratio_usage
     FROM task_usage u LEFT JOIN first_valid_request r USING (job_id)
 ),
-enriched AS (
+enriched_all AS (
     SELECT *,
         (coalesce(cpu_ratio_usage, 0) + coalesce(memory_ratio_usage, 0) + coalesce(disk_ratio_usage, 0))
         / nullif((cpu_ratio_usage IS NOT NULL)::int + (memory_ratio_usage IS NOT NULL)::int
                  + (disk_ratio_usage IS NOT NULL)::int, 0) AS efficiency
     FROM ratios
+),
+enriched AS (
+    SELECT * FROM enriched_all
+    WHERE start_time IS NOT NULL AND end_time IS NOT NULL AND job_id IS NOT NULL
+      AND task_index IS NOT NULL AND machine_id IS NOT NULL AND end_time >= start_time
 )

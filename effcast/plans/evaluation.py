@@ -77,3 +77,42 @@ def forecast_series(spark, root):
 
 def compare_to_naive(spark, root):
     return m.compare_to_naive(forecasts(spark, root))
+
+
+def results_table(spark, root):
+    """Scores of every model, job and horizon with the model's settings."""
+    from pyspark.sql import functions as F
+
+    from effcast.operators.joins import broadcast_if_small
+
+    s = m.forecast_scores(forecasts(spark, root)).select(*KEYS, "rmse", "nrmse", "rmsse")
+    models = read_table(spark, root, "linear_models").select("model_id", "kind", "feature_set", "lookback")
+    joined = s.join(broadcast_if_small(models), "model_id", "left")
+    return joined.select("model_id", "job_id", "horizon", "kind", "feature_set",
+                         F.col("lookback").cast("int"), "n", "rmse", "nrmse", "rmsse")
+
+
+RESULTS_SCHEMA = "model_id string, job_id bigint, horizon int, kind string, feature_set string, lookback int, " \
+                 "n bigint, rmse double, nrmse double, rmsse double"
+
+
+def write_results(spark, root, out=None):
+    """Write the results table as a headed CSV folder and read it back."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    from effcast.session import work_dir
+    from effcast.sources.models import read_results, write_results as _write
+
+    path = out or work_dir(spark, "results")
+    _write(results_table(spark, root), path)
+    return read_results(spark, path, _parse_datatype_string(RESULTS_SCHEMA))
+
+
+def save_load_models(spark, root, out=None):
+    """Store the linear model table and load it back."""
+    from effcast.session import work_dir
+    from effcast.sources.models import load_models, save_models
+
+    path = out or work_dir(spark, "models")
+    save_models(read_table(spark, root, "linear_models"), path)
+    return load_models(spark, path)

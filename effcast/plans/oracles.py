@@ -16,8 +16,15 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def load_sql(name: str, folder: Path = HERE) -> str:
-    text = (folder / f"{name}.sql").read_text()
-    return _INCLUDE.sub(lambda m: load_sql(m.group(1), folder), text)
+    """The SQL of ``name.sql`` in ``folder``, includes resolved there or here."""
+    text = (Path(folder) / f"{name}.sql").read_text()
+
+    def include(m):
+        part = m.group(1)
+        where = Path(folder) if (Path(folder) / f"{part}.sql").exists() else HERE
+        return load_sql(part, where)
+
+    return _INCLUDE.sub(include, text)
 
 
 def available(folder: Path = HERE) -> list[str]:
