@@ -13,33 +13,42 @@ from effcast.functions.exprs import rank_quantile
 from effcast.operators.joins import broadcast_if_small
 
 
+def _pair_stats(x: np.ndarray, y: np.ndarray) -> tuple[int, float | None]:
+    """Pairwise-complete count and Pearson coefficient (None when undefined)."""
+    ok = ~(np.isnan(x) | np.isnan(y))
+    n = int(ok.sum())
+    if n < 2:
+        return n, None
+    a, b = x[ok], y[ok]
+    if a.min() == a.max() or b.min() == b.max():
+        return n, None
+    da, db = a - a.mean(), b - b.mean()
+    return n, float((da @ db) / math.sqrt((da @ da) * (db @ db)))
+
+
 def correlation_matrix(series: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` per job, long form.
 
-    One aggregation computes, for each unordered pair, the pairwise-complete
-    count and centred cross sums (``regr_*`` skip rows with either value
-    missing); the mirror pairs reuse them.  A pair with fewer than two rows
-    or a constant column on those rows has a null correlation.
+    Each group is one job's interval series (bounded by the trace's time
+    span); the pairwise-complete statistics of all pairs are computed there
+    with NumPy and mirrored, so the plan holds one grouping instead of
+    hundreds of aggregate expressions.  A pair with fewer than two rows or a
+    constant column on those rows has a null correlation.
     """
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{i}_{cols.index(b)}"
-            aggs += [F.regr_count(b, a).alias(f"n_{tag}"), F.regr_sxy(b, a).alias(f"sxy_{tag}"),
-                     F.regr_sxx(b, a).alias(f"sxx_{tag}"), F.regr_syy(b, a).alias(f"syy_{tag}")]
-            pairs.append((a, b, tag))
-    wide = series.groupBy("job_id").agg(*aggs)
-    out = []
-    for a, b, tag in pairs:
-        n, sxy, sxx, syy = (F.col(f"{p}_{tag}") for p in ("n", "sxy", "sxx", "syy"))
-        r = F.when((n >= 2) & (sxx != 0) & (syy != 0), sxy / F.sqrt(sxx * syy))
-        out.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), n.alias("n_pairs"),
-                            r.alias("correlation")))
-        if a != b:
-            out.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), n.alias("n_pairs"),
-                                r.alias("correlation")))
-    long = wide.select("job_id", F.explode(F.array(*out)).alias("p"))
-    return long.select("job_id", "p.column_a", "p.column_b", F.col("p.n_pairs").cast("bigint").alias("n_pairs"), "p.correlation")
+    def per_job(pdf: pd.DataFrame) -> pd.DataFrame:
+        job = int(pdf["job_id"].iloc[0])
+        vals = {c: pdf[c].to_numpy(dtype=float) for c in cols}
+        rows = []
+        for i, a in enumerate(cols):
+            for b in cols[i:]:
+                n, r = _pair_stats(vals[a], vals[b])
+                rows.append((job, a, b, n, r))
+                if a != b:
+                    rows.append((job, b, a, n, r))
+        return pd.DataFrame(rows, columns=["job_id", "column_a", "column_b", "n_pairs", "correlation"])
+
+    schema = "job_id long, column_a string, column_b string, n_pairs long, correlation double"
+    return series.select("job_id", *cols).groupBy("job_id").applyInPandas(per_job, schema)
 
 
 def target_density(values: DataFrame, col: str = "efficiency", grid: int = 200) -> DataFrame:
