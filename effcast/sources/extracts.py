@@ -31,7 +31,7 @@ def write_job_usage(enriched: DataFrame, path: str) -> None:
     named = labelled.select(
         F.col(ROW_LABEL).alias(""),
         *[F.col(c).alias(s) for c, s in zip(ENRICHED_COLUMNS, ENRICHED_SOURCE_NAMES)], "job")
-    named.repartition("job").write.partitionBy("job").option("header", True).csv(path)
+    named.repartition("job").write.partitionBy("job").option("header", True).option("emptyValue", "").csv(path)
 
 
 def read_job_usage(spark: SparkSession, path: str) -> DataFrame:
