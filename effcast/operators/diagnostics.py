@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from effcast.functions.exprs import rank_quantile
 from effcast.operators.joins import broadcast_if_small
+from effcast.tasks import ship_by_value
+
+ship_by_value(__name__)
 
 
 def _pair_stats(x: np.ndarray, y: np.ndarray) -> tuple[int, float | None]:

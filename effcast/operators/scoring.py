@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from effcast.operators.features import lag_name
 from effcast.operators.series import job_window, step_window
+from effcast.tasks import ship_by_value
+
+ship_by_value(__name__)
 
 MAX_FLEET_MODELS = 10_000
 
