@@ -8,10 +8,11 @@ is one more partial aggregate, never a sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effcast.operators.joins import broadcast_if_small
+from effcast.operators.ranking import rank_within
 
 
 def last_rows(progress: DataFrame) -> DataFrame:
@@ -50,12 +51,13 @@ def _missing(c):
     return F.col(c).isNull() | F.isnan(c)
 
 
-def rank_by_loss(df: DataFrame, group: list[str], loss: str) -> DataFrame:
-    """1-based rank within ``group`` by ``loss`` ascending, null and NaN last, ties by trial."""
-    w = Window.partitionBy(*group).orderBy(_missing(loss).asc(),
-                                           F.when(~_missing(loss), F.col(loss)).asc_nulls_last(),
-                                           F.col("trial_id").asc())
-    return df.withColumn("rank", F.row_number().over(w).cast("int"))
+def rank_by_loss(df: DataFrame, group: list[str], loss: str, size: str | None = None) -> DataFrame:
+    """1-based rank within ``group`` by ``loss`` ascending, null and NaN last, ties by trial.
+
+    The ranking spreads a large group over many tasks (see ``rank_within``).
+    """
+    order = [_missing(loss).asc(), F.when(~_missing(loss), F.col(loss)).asc_nulls_last(), F.col("trial_id").asc()]
+    return rank_within(df, group, order, "rank", size)
 
 
 def best_trial(progress: DataFrame, trials: DataFrame) -> DataFrame:
@@ -93,7 +95,6 @@ def prune_trials(progress: DataFrame, trials: DataFrame, grace: int = 5, factor:
         F.max(F.struct("timestamp", "loss")).alias("r"))
     rows = reached.join(trials.select("trial_id", "experiment"), "trial_id").select(
         "experiment", F.col("rung").cast("int"), "trial_id", F.col("r.loss").alias("loss"))
-    ranked = rank_by_loss(rows, ["experiment", "rung"], "loss")
-    count = F.count(F.lit(1)).over(Window.partitionBy("experiment", "rung"))
-    keep = F.greatest(F.lit(1), F.floor(count / factor))
+    ranked = rank_by_loss(rows, ["experiment", "rung"], "loss", size="reaching")
+    keep = F.greatest(F.lit(1), F.floor(F.col("reaching") / factor))
     return ranked.select("experiment", "rung", "trial_id", "loss", "rank", (F.col("rank") <= keep).alias("kept"))
