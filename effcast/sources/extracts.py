@@ -10,28 +10,32 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from effcast.columns import ENRICHED_COLUMNS, ENRICHED_FIELDS, ENRICHED_SOURCE_NAMES
+from effcast.operators.ranking import rank_within
 
 ROW_LABEL = "_row_label"
 
 
 def write_job_usage(enriched: DataFrame, path: str) -> None:
-    """Write one headed CSV file per job under ``path/job=<id>/``.
+    """Write headed CSV files per job under ``path/job=<id>/``.
 
-    The row label numbers a job's rows 0, 1, 2, ... in time order; each
-    job's file is written by one task, as a single file per job requires.
+    The row label numbers a job's rows 0, 1, 2, ... in time order.  Rows are
+    range partitioned on the job and time, so a large job is labelled and
+    written by many tasks, as several part files of its folder (each with
+    the header), which ``read_job_usage`` reads back as one extract.
     """
-    w = Window.partitionBy("job_id").orderBy("end_time", "start_time", "task_index", "machine_id")
-    labelled = enriched.select(
-        (F.row_number().over(w) - 1).alias(ROW_LABEL), *ENRICHED_COLUMNS, F.col("job_id").alias("job"))
+    order = [F.col(c).asc_nulls_first() for c in ("end_time", "start_time", "task_index", "machine_id")]
+    labelled = rank_within(enriched.select(*ENRICHED_COLUMNS), ["job_id"], order, ROW_LABEL)
     named = labelled.select(
-        F.col(ROW_LABEL).alias(""),
-        *[F.col(c).alias(s) for c, s in zip(ENRICHED_COLUMNS, ENRICHED_SOURCE_NAMES)], "job")
-    named.repartition("job").write.partitionBy("job").option("header", True).option("emptyValue", "").csv(path)
+        (F.col(ROW_LABEL) - 1).cast("long").alias(""),
+        *[F.col(c).alias(s) for c, s in zip(ENRICHED_COLUMNS, ENRICHED_SOURCE_NAMES)],
+        F.col("job_id").alias("job"))
+    (named.sortWithinPartitions("job", "").write.partitionBy("job")
+     .option("header", True).option("emptyValue", "").csv(path))
 
 
 def read_job_usage(spark: SparkSession, path: str) -> DataFrame:

@@ -152,3 +152,21 @@ def test_model_table_round_trip_is_exact(spark, odd, scratch):
                 assert list(x) == list(y)
             else:
                 assert x == y or (pd.isna(x) and pd.isna(y))
+
+
+def test_csv_row_labels_number_each_job_in_time_order_across_part_files(spark, sf001, scratch):
+    from effcast.plans.fleet import enriched
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        extracts.write_job_usage(enriched(spark, sf001), f"{scratch}/csv")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    raw = (spark.read.option("header", True).option("inferSchema", False).csv(f"{scratch}/csv")
+           .select(F.col("_c0").cast("long").alias("label"), F.col("job").cast("long").alias("job"),
+                   F.col("end time").cast("long").alias("end_time"), F.input_file_name().alias("file")))
+    pdf = raw.toPandas()
+    assert pdf.groupby("job").file.nunique().max() > 1
+    for _, grp in pdf.groupby("job"):
+        assert sorted(grp.label) == list(range(len(grp)))
+        assert grp.sort_values("label").end_time.is_monotonic_increasing
