@@ -36,18 +36,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Outputs, stream checkpoints and lineage cuts live under it, so they
     survive the loss of any executor.  Only a local-mode session without
-    the setting gets a folder of its own.
+    the setting gets a folder of its own (the setting cannot change once
+    the session runs, so that folder is kept as the context's checkpoint
+    directory).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="effcast-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="effcast-"))
+        root = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
