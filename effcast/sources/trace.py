@@ -10,6 +10,8 @@ shards that a rerun resumes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,19 +36,39 @@ def read_shards(spark: SparkSession, paths: list[str], layout: list[Field], fmt:
     return df.select(*[F.col(f.name).cast(TYPES[f.name]).alias(f.name) for f in layout])
 
 
+def _checks(layout: list[Field], extra: list[tuple[Column, str]]) -> list[tuple[Column, str]]:
+    return [(F.col(f.name).isNull(), f"missing {f.name}") for f in layout if f.mandatory] + list(extra)
+
+
 def problems(layout: list[Field], extra: list[tuple[Column, str]] = ()) -> Column:
     """Reasons a row is invalid (null when it is valid)."""
-    checks = [F.when(F.col(f.name).isNull(), F.lit(f"missing {f.name}")) for f in layout if f.mandatory]
-    checks += [F.when(cond, F.lit(text)) for cond, text in extra]
-    return F.nullif(F.concat_ws("; ", *checks), F.lit(""))
+    return F.nullif(F.concat_ws("; ", *[F.when(cond, F.lit(text)) for cond, text in _checks(layout, extra)]),
+                    F.lit(""))
+
+
+def is_valid(layout: list[Field], extra: list[tuple[Column, str]] = ()) -> Column:
+    """True exactly when ``problems`` is null, as a plain conjunction.
+
+    Catalyst pushes its not-null parts into the Parquet scan, which the
+    string of reasons would hide.
+    """
+    return reduce(lambda a, b: a & b, [~F.coalesce(cond, F.lit(False)) for cond, _ in _checks(layout, extra)])
+
+
+def _usage_extra() -> list[tuple[Column, str]]:
+    return [(F.col("end_time") < F.col("start_time"), "end_time before start_time")]
+
+
+def _event_extra() -> list[tuple[Column, str]]:
+    return [(~F.col("event_type").isin(VALID_EVENT_TYPES), "event_type outside 0-8")]
 
 
 def usage_problems(layout: list[Field]) -> Column:
-    return problems(layout, [(F.col("end_time") < F.col("start_time"), "end_time before start_time")])
+    return problems(layout, _usage_extra())
 
 
 def event_problems(layout: list[Field]) -> Column:
-    return problems(layout, [(~F.col("event_type").isin(VALID_EVENT_TYPES), "event_type outside 0-8")])
+    return problems(layout, _event_extra())
 
 
 def usage_layout(catalog: DataFrame) -> list[Field]:
@@ -61,11 +83,10 @@ def event_layout(catalog: DataFrame) -> list[Field]:
     return layout
 
 
-def validate(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
+def validate(df: DataFrame, layout: list[Field], extra: list[tuple[Column, str]]) -> tuple[DataFrame, DataFrame]:
     """Split into valid rows and a quarantine with a ``reason`` column."""
-    checked = df.withColumn("reason", reason)
-    valid = checked.where(F.col("reason").isNull()).drop("reason")
-    return valid, checked.where(F.col("reason").isNotNull())
+    quarantine = df.withColumn("reason", problems(layout, extra)).where(F.col("reason").isNotNull())
+    return df.where(is_valid(layout, extra)), quarantine
 
 
 def clustered(df: DataFrame, *prefix: str) -> DataFrame:
@@ -124,14 +145,14 @@ def read_task_events(events: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
     """
     layout = event_layout(catalog)
     typed = events.select(*[F.col(f.name).cast(TYPES[f.name]).alias(f.name) for f in layout])
-    return validate(typed, event_problems(layout))
+    return validate(typed, layout, _event_extra())
 
 
 def validated_usage(usage: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Usage rows split into valid rows and a quarantine, without writing."""
     layout = usage_layout(catalog)
     typed = usage.select(*[F.col(f.name).cast(TYPES[f.name]).alias(f.name) for f in layout])
-    return validate(typed, usage_problems(layout))
+    return validate(typed, layout, _usage_extra())
 
 
 def extract_job_usage(spark: SparkSession, source: str, catalog: DataFrame, job_ids: list[int], out: str,
