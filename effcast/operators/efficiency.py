@@ -64,6 +64,22 @@ def first_request(events: DataFrame) -> DataFrame:
     )
 
 
+def job_owners(events: DataFrame) -> DataFrame:
+    """Each job's user: the one on the event row that gives its first valid request.
+
+    The row is chosen by ``first_request``'s ordering, then by user (a
+    missing user last), so rows tied on everything else resolve the same way
+    in every run.  Jobs without a valid request have no owner.
+    """
+    order_key = F.struct(
+        F.col("time"), F.col("task_index"), F.col("cpu_request"), F.col("memory_request"),
+        F.col("disk_space_request").isNull().alias("disk_missing"), F.col("disk_space_request"),
+        F.col("user").isNull().alias("user_missing"), F.col("user"),
+    )
+    first = valid_requests(events).groupBy("job_id").agg(F.min(order_key).alias("r"))
+    return first.select("job_id", F.col("r.user").alias("user"))
+
+
 def attach_requests(usage: DataFrame, requests: DataFrame) -> DataFrame:
     """Every usage row with its job's request triple (nulls for jobs without one).
 

@@ -9,6 +9,7 @@ from effcast.columns import ENRICHED_COLUMNS, FULL_SET, KEY_COLUMNS, RATIO_COLUM
 from effcast.operators import efficiency as eff
 from effcast.operators import series as ser
 from effcast.operators import splits as spl
+from effcast.operators.joins import broadcast_if_small
 from effcast.operators.features import lag_lead_frame, next_target as _next_target
 from effcast.sources.feature_sets import load_feature_set
 from effcast.sources.tables import read_table, task_events, task_usage
@@ -146,6 +147,41 @@ def fleet_efficiency_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def efficiency_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: how much of their requests their jobs use, and how predictable that is.
+
+    A job belongs to the user on the event row that gives its first valid
+    request (``job_owners``); jobs without one have no requests, hence no
+    Efficiency, and are left out.  ``mean_efficiency`` weights every usage
+    row with an Efficiency equally, ``mean_job_efficiency`` averages the
+    jobs' mean interval Efficiency, and ``naive_rmse`` pools the squared
+    previous-interval errors over all consecutive interval pairs of the
+    user's jobs.  Rows are reduced per job and interval, then per job, before
+    the owner lookup, so a user or job holding most rows costs partial
+    aggregates, never one task's worth of rows.
+    """
+    catalog = read_table(spark, root, "trace_schema")
+    events, _ = validated_events(task_events(spark, root), catalog)
+    intervals = enriched(spark, root).groupBy("job_id", "end_time").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("efficiency").alias("n_eff"),
+        F.sum("efficiency").alias("s_eff"), F.avg("efficiency").alias("efficiency"))
+    d = F.col("efficiency") - F.lag("efficiency", 1).over(ser.step_window())
+    per_job = intervals.select("*", d.alias("d")).groupBy("job_id").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_eff").alias("n_eff"), F.sum("s_eff").alias("s_eff"),
+        F.avg("efficiency").alias("job_efficiency"), F.sum(F.col("d") * F.col("d")).alias("sse"),
+        F.count("d").alias("n_pairs"))
+    owned = per_job.join(broadcast_if_small(eff.job_owners(events)), "job_id")
+    by_user = owned.groupBy("user").agg(
+        F.count(F.lit(1)).alias("n_jobs"), F.sum("n_rows").alias("n_rows"), F.sum("n_eff").alias("n_eff"),
+        F.sum("s_eff").alias("s_eff"), F.avg("job_efficiency").alias("mean_job_efficiency"),
+        F.sum("sse").alias("sse"), F.sum("n_pairs").alias("n_pairs"))
+    return by_user.select(
+        "user", F.col("n_jobs").cast("bigint"), F.col("n_rows").cast("bigint"),
+        F.try_divide(F.col("s_eff"), F.when(F.col("n_eff") > 0, F.col("n_eff"))).alias("mean_efficiency"),
+        "mean_job_efficiency",
+        F.sqrt(F.try_divide(F.col("sse"), F.when(F.col("n_pairs") > 0, F.col("n_pairs")))).alias("naive_rmse"))
+
+
 # Splits and slices --------------------------------------------------------
 
 def _split_out(df: DataFrame) -> DataFrame:

@@ -139,3 +139,32 @@ def test_quantile_ranks_on_four_values(spark):
     out = approx_quantiles(df).collect()
     assert len(out) == 1
     assert out[0].n_values == 4 and out[0].q50 == 2.0 and out[0].q95 == 4.0
+
+
+def test_efficiency_by_user_pools_each_users_jobs(spark, tiny, scratch):
+    import math
+
+    from effcast.plans import fleet
+
+    def event(job, user, cpu, mem):
+        return (0, 0, job, 0, 1, 0, user, 0, 0, cpu, mem, None, False)
+
+    ev = spark.createDataFrame([event(1, "b", 1.0, 1.0), event(1, "a", 1.0, 1.0), event(2, "a", 0.5, 0.5),
+                                event(3, None, 1.0, 1.0), event(4, "c", None, 1.0)], EVENT_SCHEMA)
+    us = usage(spark, [(0, 300, 1, 0, 0.5, 0.5, None), (0, 300, 1, 1, 0.5, 0.5, None),
+                       (300, 600, 1, 0, 1.0, 1.0, None),
+                       (0, 300, 2, 0, 0.25, 0.25, None), (300, 600, 2, 0, 0.5, 0.0, None),
+                       (600, 900, 2, 0, None, None, None),
+                       (0, 300, 3, 0, 0.1, 0.1, None), (0, 300, 4, 0, 0.1, 0.1, None)])
+    ev.write.parquet(f"{scratch}/task_events.parquet")
+    us.write.parquet(f"{scratch}/task_usage.parquet")
+    spark.read.parquet(f"{tiny}/trace_schema.parquet").write.parquet(f"{scratch}/trace_schema.parquet")
+    got = {r.user: r for r in fleet.efficiency_by_user(spark, scratch).collect()}
+    assert set(got) == {"a", None}
+    a = got["a"]
+    assert (a.n_jobs, a.n_rows) == (2, 6)
+    assert math.isclose(a.mean_efficiency, 0.6) and math.isclose(a.mean_job_efficiency, 0.625)
+    assert math.isclose(a.naive_rmse, math.sqrt(0.125))
+    none = got[None]
+    assert (none.n_jobs, none.n_rows, none.naive_rmse) == (1, 1, None)
+    assert math.isclose(none.mean_efficiency, 0.1)
