@@ -80,6 +80,38 @@ def job_owners(events: DataFrame) -> DataFrame:
     return first.select("job_id", F.col("r.user").alias("user"))
 
 
+UPDATE_EVENT = 8  # the trace's event type for a changed request
+
+
+def request_drift(events: DataFrame) -> DataFrame:
+    """How far later update events move each job's request from its first valid one.
+
+    For every job with a first valid request: the number of update events
+    stating both a CPU and a memory request (repeated rows count each time),
+    the request in force after the latest update (by time, task index, then
+    larger requests; the first request when there is none), and the largest
+    absolute change of each request over the updates (0 without updates).
+    Both sides are one row per job before they meet.
+    """
+    first = first_request(events)
+    updates = valid_requests(events).where(F.col("event_type") == UPDATE_EVENT).join(
+        broadcast_if_small(first.select("job_id", F.col("cpu_request").alias("cpu0"),
+                                        F.col("memory_request").alias("mem0"))), "job_id")
+    latest = F.struct("time", "task_index", "cpu_request", "memory_request")
+    stats = updates.groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("n_updates"), F.max(latest).alias("last"),
+        F.max(F.abs(F.col("cpu_request") - F.col("cpu0"))).alias("max_cpu_change"),
+        F.max(F.abs(F.col("memory_request") - F.col("mem0"))).alias("max_memory_change"))
+    joined = first.join(broadcast_if_small(stats), "job_id", "left")
+    return joined.select(
+        "job_id", "cpu_request", "memory_request",
+        F.coalesce("n_updates", F.lit(0)).cast("bigint").alias("n_updates"),
+        F.coalesce(F.col("last.cpu_request"), F.col("cpu_request")).alias("final_cpu_request"),
+        F.coalesce(F.col("last.memory_request"), F.col("memory_request")).alias("final_memory_request"),
+        F.coalesce("max_cpu_change", F.lit(0.0)).alias("max_cpu_change"),
+        F.coalesce("max_memory_change", F.lit(0.0)).alias("max_memory_change"))
+
+
 def attach_requests(usage: DataFrame, requests: DataFrame) -> DataFrame:
     """Every usage row with its job's request triple (nulls for jobs without one).
 

@@ -182,6 +182,13 @@ def efficiency_by_user(spark: SparkSession, root: str) -> DataFrame:
         F.sqrt(F.try_divide(F.col("sse"), F.when(F.col("n_pairs") > 0, F.col("n_pairs")))).alias("naive_rmse"))
 
 
+def request_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per job: its first valid request, the updates to it, and how far they moved it."""
+    catalog = read_table(spark, root, "trace_schema")
+    events, _ = validated_events(task_events(spark, root), catalog)
+    return eff.request_drift(events)
+
+
 # Splits and slices --------------------------------------------------------
 
 def _split_out(df: DataFrame) -> DataFrame:
