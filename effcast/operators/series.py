@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from effcast.columns import FULL_SET, ORDER, TARGET
 
+
 def job_window() -> Window:
     """The whole series of a job."""
     return Window.partitionBy("job_id")
