@@ -2,10 +2,13 @@
 
 Static inputs: requests, and per-job statistics from the batch series (the
 minimum and maximum of each full-set column, and the mean of each scaled
-column for filling gaps).  Each micro-batch appends its partial aggregates,
-then re-scores the intervals it touched from all partials so far and
-appends those forecasts, tagged with the batch id, to the forecast table.
-The latest forecast of every interval is the one a batch run would give.
+column for filling gaps).  A streaming aggregation keeps every interval's
+running sums and counts in the state store (checkpointed, so it survives
+restarts and lost executors); in update mode each micro-batch hands on
+only the intervals it changed, with their totals so far, and those are
+re-scored and appended, tagged with the batch id, to the forecast table.
+Work per batch follows the batch's size, not the stream's history.  The
+latest forecast of every interval is the one a batch run would give.
 """
 
 from __future__ import annotations
@@ -13,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from effcast.operators.efficiency import enrich
 from effcast.operators.joins import broadcast_if_small
 from effcast.operators.series import scale_expr
 from effcast.sources import staged
-from effcast.streaming.usage_stream import merge_partials, read_stages, stream_partials
+from effcast.streaming.usage_stream import partial_aggregates, read_stages, run_batches, usage_stream
 
 
 def job_statistics(series: DataFrame, cols: list[str]) -> DataFrame:
@@ -45,17 +49,16 @@ def score_stream(spark: SparkSession, source: str, requests: DataFrame, stats: D
                  intercept: float, weights: dict[str, float], out: str, files_per_batch: int = 1) -> DataFrame:
     """Run the stream to the end of its input and return the latest forecast per interval."""
     stats = stats.cache()
+    running = partial_aggregates(enrich(usage_stream(spark, source, files_per_batch), requests.cache()), cols)
 
-    def after(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("job_id", "end_time").distinct()
-        parts = read_stages(spark, f"{out}/partials")
-        merged = merge_partials(spark.read.parquet(*parts).join(broadcast_if_small(touched),
-                                                                ["job_id", "end_time"], "left_semi"), cols)
-        scored = forecast_intervals(merged, stats, cols, intercept, weights).withColumn(
+    def handle(updated: DataFrame, batch_id: int) -> None:
+        means = updated.select("job_id", "end_time", *[
+            F.try_divide(F.col(f"{c}__sum"), F.col(f"{c}__cnt").cast("double")).alias(c) for c in cols])
+        scored = forecast_intervals(means, stats, cols, intercept, weights).withColumn(
             "batch_id", F.lit(batch_id).cast("long"))
         staged.run_stage(spark, f"{out}/forecasts/batch-{batch_id:010d}", lambda p: scored.write.parquet(p))
 
-    stream_partials(spark, source, requests, cols, out, files_per_batch, after)
+    run_batches(running, f"{out}/checkpoint", handle, mode="update")
     done = read_stages(spark, f"{out}/forecasts")
     if not done:
         return spark.createDataFrame([], "job_id long, end_time long, yhat double")

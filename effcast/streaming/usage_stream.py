@@ -66,9 +66,10 @@ def read_stages(spark: SparkSession, folder: str) -> list[str]:
     return out
 
 
-def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
+                mode: str = "append") -> None:
     """Process every available file (``availableNow``), resuming from ``checkpoint``."""
-    q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
