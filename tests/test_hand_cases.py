@@ -1,5 +1,7 @@
 """Small hand-computed cases for the operators, including nulls and edge rows."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,8 +144,6 @@ def test_quantile_ranks_on_four_values(spark):
 
 
 def test_efficiency_by_user_pools_each_users_jobs(spark, tiny, scratch):
-    import math
-
     from effcast.plans import fleet
 
     def event(job, user, cpu, mem):
@@ -168,3 +168,26 @@ def test_efficiency_by_user_pools_each_users_jobs(spark, tiny, scratch):
     none = got[None]
     assert (none.n_jobs, none.n_rows, none.naive_rmse) == (1, 1, None)
     assert math.isclose(none.mean_efficiency, 0.1)
+
+
+def test_request_drift_follows_the_latest_update(spark):
+    def event(t, job, kind, cpu, mem, task=0):
+        return (t, 0, job, task, 1, kind, "u", 0, 0, cpu, mem, None, False)
+
+    ev = spark.createDataFrame([
+        event(0, 1, 0, 0.5, 0.25), event(10, 1, 8, 0.75, 0.25), event(20, 1, 8, 0.25, 0.5),
+        event(30, 1, 8, None, 1.0),
+        event(0, 2, 0, 0.5, 0.5), event(5, 2, 4, 0.9, 0.9),
+        event(0, 3, 8, 0.2, 0.2), event(7, 3, 8, 0.4, 0.1, task=1), event(7, 3, 8, 0.3, 0.1, task=1),
+        event(0, 4, 8, None, 0.3)], EVENT_SCHEMA)
+    got = {r.job_id: r for r in eff.request_drift(ev).collect()}
+    assert set(got) == {1, 2, 3}
+    one = got[1]
+    assert (one.cpu_request, one.memory_request, one.n_updates) == (0.5, 0.25, 2)
+    assert (one.final_cpu_request, one.final_memory_request) == (0.25, 0.5)
+    assert (one.max_cpu_change, one.max_memory_change) == (0.25, 0.25)
+    two = got[2]
+    assert (two.n_updates, two.final_cpu_request, two.max_cpu_change, two.max_memory_change) == (0, 0.5, 0.0, 0.0)
+    three = got[3]
+    assert (three.cpu_request, three.n_updates, three.final_cpu_request, three.final_memory_request) == (0.2, 3, 0.4, 0.1)
+    assert math.isclose(three.max_cpu_change, 0.2) and math.isclose(three.max_memory_change, 0.1)
