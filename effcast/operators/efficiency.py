@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from effcast.columns import ENRICHED_COLUMNS, RATIO_COLUMNS, REQUEST_COLUMNS, USAGE_COLUMNS
 from effcast.functions.exprs import mean_of_present, ratio
-from effcast.operators.joins import broadcast_if_small
+from effcast.operators.joins import broadcast_if_small, sized
 
 
 def filter_jobs(df: DataFrame, job_ids: Iterable[int]) -> DataFrame:
@@ -112,13 +112,30 @@ def request_drift(events: DataFrame) -> DataFrame:
         F.coalesce("max_memory_change", F.lit(0.0)).alias("max_memory_change"))
 
 
+# Copies of each job's request in the shuffle join used when the request
+# table is too large to broadcast.
+REQUEST_COPIES = 8
+
+
 def attach_requests(usage: DataFrame, requests: DataFrame) -> DataFrame:
     """Every usage row with its job's request triple (nulls for jobs without one).
 
     ``requests`` holds one row per job; it is broadcast when its size is
-    proven small, otherwise joined by a shuffle on ``job_id``.
+    proven small.  Otherwise the join shuffles on (job, copy): each usage
+    row takes one of ``REQUEST_COPIES`` copies of its job's request, chosen
+    by a hash of task and time.  A job with very many rows then lands in
+    several partitions, AQE's skew join may split those further, and the
+    interval aggregation that follows shuffles again after its partial step
+    rather than inheriting one partition per job.
     """
-    joined = usage.join(broadcast_if_small(requests), "job_id", "left")
+    kept, small = sized(requests)
+    if small:
+        joined = usage.join(F.broadcast(kept), "job_id", "left")
+    else:
+        copies = int(usage.sparkSession.conf.get("effcast.join.requestCopies", str(REQUEST_COPIES)))
+        pick = F.pmod(F.xxhash64("task_index", "end_time", "machine_id"), F.lit(copies)).cast("int")
+        spread = kept.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("_copy"))
+        joined = usage.withColumn("_copy", pick).join(spread, ["job_id", "_copy"], "left")
     return joined.select(*USAGE_COLUMNS, *REQUEST_COLUMNS)
 
 

@@ -16,14 +16,21 @@ def max_broadcast_rows(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_MAX_BROADCAST_ROWS
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven below ``max_rows``.
+def sized(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
+    """``df`` persisted, and whether its row count is proven at most ``max_rows``.
 
     The table is persisted (memory and disk, recomputable from its short
-    lineage if an executor is lost) and counted once; a large table is
-    returned as is, so the join falls back to a shuffle join.
+    lineage if an executor is lost) and counted once.
     """
     limit = max_broadcast_rows(df) if max_rows is None else max_rows
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.count()
-    return F.broadcast(kept) if n <= limit else kept
+    return kept, kept.count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Broadcast ``df`` only when its row count is proven below ``max_rows``.
+
+    A large table is returned as is, so the join falls back to a shuffle join.
+    """
+    kept, small = sized(df, max_rows)
+    return F.broadcast(kept) if small else kept
