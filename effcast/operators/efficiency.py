@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effcast.columns import ENRICHED_COLUMNS, RATIO_COLUMNS, REQUEST_COLUMNS, USAGE_COLUMNS
@@ -91,25 +91,29 @@ def request_drift(events: DataFrame) -> DataFrame:
     the request in force after the latest update (by time, task index, then
     larger requests; the first request when there is none), and the largest
     absolute change of each request over the updates (0 without updates).
-    Both sides are one row per job before they meet.
+    Updates are reduced per job first (count, latest, smallest and largest
+    request; the largest change is at one of the extremes), so both sides
+    are one row per job before they meet.
     """
     first = first_request(events)
-    updates = valid_requests(events).where(F.col("event_type") == UPDATE_EVENT).join(
-        broadcast_if_small(first.select("job_id", F.col("cpu_request").alias("cpu0"),
-                                        F.col("memory_request").alias("mem0"))), "job_id")
     latest = F.struct("time", "task_index", "cpu_request", "memory_request")
+    updates = valid_requests(events).where(F.col("event_type") == UPDATE_EVENT)
     stats = updates.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("n_updates"), F.max(latest).alias("last"),
-        F.max(F.abs(F.col("cpu_request") - F.col("cpu0"))).alias("max_cpu_change"),
-        F.max(F.abs(F.col("memory_request") - F.col("mem0"))).alias("max_memory_change"))
+        F.min("cpu_request").alias("cpu_lo"), F.max("cpu_request").alias("cpu_hi"),
+        F.min("memory_request").alias("mem_lo"), F.max("memory_request").alias("mem_hi"))
     joined = first.join(broadcast_if_small(stats), "job_id", "left")
+
+    def largest_change(c: str, lo: str, hi: str) -> Column:
+        return F.coalesce(F.greatest(F.col(hi) - F.col(c), F.col(c) - F.col(lo)), F.lit(0.0))
+
     return joined.select(
         "job_id", "cpu_request", "memory_request",
         F.coalesce("n_updates", F.lit(0)).cast("bigint").alias("n_updates"),
         F.coalesce(F.col("last.cpu_request"), F.col("cpu_request")).alias("final_cpu_request"),
         F.coalesce(F.col("last.memory_request"), F.col("memory_request")).alias("final_memory_request"),
-        F.coalesce("max_cpu_change", F.lit(0.0)).alias("max_cpu_change"),
-        F.coalesce("max_memory_change", F.lit(0.0)).alias("max_memory_change"))
+        largest_change("cpu_request", "cpu_lo", "cpu_hi").alias("max_cpu_change"),
+        largest_change("memory_request", "mem_lo", "mem_hi").alias("max_memory_change"))
 
 
 # Copies of each job's request in the shuffle join used when the request
