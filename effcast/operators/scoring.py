@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effcast.operators.features import lag_name
+from effcast.operators.joins import broadcast_if_small
 from effcast.operators.series import job_window, step_window
 from effcast.tasks import ship_by_value
 
@@ -56,7 +57,8 @@ def resolve_models(models: DataFrame, sets: DataFrame, names: list[str]) -> tupl
     input or not) does not have.
     """
     canon = F.array(*[F.lit(n) for n in names])
-    m = models.join(F.broadcast(sets), models.feature_set == sets.set_name, "left")
+    sets = broadcast_if_small(sets)
+    m = models.join(sets, models.feature_set == sets.set_name, "left")
     inputs = F.filter("measures", lambda c: F.col("target_as_input") | (c != F.col("target")))
     frame_names = F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(F.col("lookback"), F.lit(1))),
                                         lambda k: F.transform(inputs, lambda c: F.concat(c, F.lit("_lag"), k))))
