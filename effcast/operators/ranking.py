@@ -4,13 +4,15 @@ A window ``row_number() over (partition by g order by k)`` sorts each group
 in one task, so a group holding a third of all rows is one task's work.
 Here rows are range partitioned on the group and the order instead: a large
 group spans as many tasks as its size needs.  Each task numbers its sorted
-rows, the numbered rows are checkpointed (so every later read sees the same
-numbers, even after an executor is lost), and a small table with one row
-per task and group slice turns task-local numbers into ranks.
+rows, the numbered rows are persisted while they are checkpointed (so they
+are computed once, and every later read sees the same numbers, even after
+an executor is lost), and a small table with one row per task and group
+slice turns task-local numbers into ranks.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,9 +30,11 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column], rank: str
     """
     checkpoint_root(df.sparkSession)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    numbered = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-                .select("*", F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_pos"))
-                .checkpoint())
+    staged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .select("*", F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_pos"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    numbered = staged.checkpoint()
+    staged.unpersist()
     keyed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(group)]
     slices = numbered.groupBy(F.col("_task").alias("_t"), *keyed).agg(F.min("_pos").alias("_first"),
                                                    F.count(F.lit(1)).alias("_n"))
