@@ -3,6 +3,8 @@
 import math
 from contextlib import contextmanager
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from effcast.operators.ranking import rank_within
@@ -61,3 +63,19 @@ def test_rank_within_spreads_a_hot_group_over_tasks(spark):
     assert ranked.task.nunique() > 1
     ranked = ranked.sort_values("k")
     assert list(ranked["rank"]) == list(range(1, 20001))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.sampled_from(["hot", "hot", "hot", "a", "b", None]), min_size=1, max_size=400),
+       st.randoms(use_true_random=False))
+def test_rank_within_equals_a_sorted_count_for_random_groups(spark, groups, rnd):
+    keys = list(range(len(groups)))
+    rnd.shuffle(keys)
+    df = spark.createDataFrame(list(zip(groups, keys)), "g string, k long").repartition(5)
+    with many_tasks(spark):
+        got = rank_within(df, ["g"], [F.col("k").desc()], size="n").collect()
+    expected = {}
+    for g in set(groups):
+        ks = sorted((k for gg, k in zip(groups, keys) if gg == g), reverse=True)
+        expected.update({k: (r, len(ks)) for r, k in enumerate(ks, start=1)})
+    assert {row.k: (row["rank"], row.n) for row in got} == expected
