@@ -35,16 +35,15 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column], rank: str
               .persist(StorageLevel.MEMORY_AND_DISK))
     numbered = staged.checkpoint()
     staged.unpersist()
-    keyed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(group)]
-    slices = numbered.groupBy(F.col("_task").alias("_t"), *keyed).agg(F.min("_pos").alias("_first"),
-                                                   F.count(F.lit(1)).alias("_n"))
-    in_group = Window.partitionBy(*[f"_g{i}" for i in range(len(group))])
+    names = [f"_g{i}" for i in range(len(group))]
+    slices = numbered.groupBy(F.col("_task").alias("_t"), *[F.col(g).alias(n) for g, n in zip(group, names)]).agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    in_group = Window.partitionBy(*names)
     before = in_group.orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select("_t", *[f"_g{i}" for i in range(len(group))], "_first",
+    slices = slices.select("_t", *names, "_first",
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
                            F.sum("_n").over(in_group).alias("_size"))
-    cond = [numbered["_task"] == slices["_t"]] + [numbered[g].eqNullSafe(slices[f"_g{i}"])
-                                                      for i, g in enumerate(group)]
+    cond = [numbered["_task"] == slices["_t"]] + [numbered[g].eqNullSafe(slices[n]) for g, n in zip(group, names)]
     joined = numbered.join(broadcast_if_small(slices), cond)
     out = [numbered[c] for c in df.columns]
     out.append((numbered["_pos"] - slices["_first"] + slices["_before"] + 1).cast("int").alias(rank))
