@@ -5,11 +5,14 @@ Every function takes the session and a folder of Parquet tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effcast.llm import decontaminate, mixing, quality, sharding, simhash
+from effcast.llm import decontaminate, mixing, pii, quality, sharding, simhash, substrings, tokens, toxicity, webpage
 from effcast.llm.components import settle
+from effcast.llm.text import value_function
 from effcast.sources.tables import read_table
 
 SHARDS = 24
@@ -57,3 +60,47 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     hit = F.aggregate("leak.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "leak.n_words", hit.alias("n_hit"), F.size("leak.items").cast("long").alias("n_items"),
                         digest(F.col("leak.items")).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in a run of 35 words found elsewhere, and a digest of the rest."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    cleaned = substrings.remove_repeats(docs)
+    return cleaned.select("doc_id", "cleaned.n_words", "cleaned.n_removed", F.sha2("cleaned.kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal identifiers of every document: counts by kind, and all places as ``kind:start:end``."""
+    found = pii.identifiers(read_table(spark, root, "documents"), ["doc_id"])
+    kinds = F.array(*map(F.lit, pii.KINDS))
+    listed = lambda spans: F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"]))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(pii.KINDS)),
+                        digest(listed(F.col("base"))).alias("base_sha256"),
+                        F.concat_ws(",", listed(F.col("spans"))).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs, labels = read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "labels")
+    scored = toxicity.score(docs, labels, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = webpage.extract(read_table(spark, root, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_counts(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of every document before and after masking personal data, and how much was encoded again.
+
+    ``vocabulary``: a file of token ranks; by default one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    ranks = tokens.read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    masks = value_function(pii.masks, "array<struct<start: int, end: int, text: string>>")
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return tokens.recount(docs, masks("text"), ranks).select("doc_id", "tokens.*")
