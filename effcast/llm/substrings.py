@@ -22,11 +22,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from effcast.llm.components import settle
 from effcast.llm.quality import unused_name
 from effcast.llm.text import value_function, words
 
 #: Words of a window and of a gram; bits of the anchor bitmap (16 MB) as a power of two.
-WINDOW, GRAM, BITMAP_BITS = 35, 5, 27
+WINDOW, GRAM, BITMAP_BITS = 35, 16, 27
 BASE = 0x9E3779B97F4A7C15
 RUNS = "array<struct<start: int, windows: array<bigint>>>"
 CLEANED = "n_words long, n_removed long, kept string"
@@ -111,10 +112,12 @@ def repeated_spans(docs: DataFrame, text: str = "text", size: int = WINDOW) -> D
     found = (docs.select(F.xxhash64(text).alias("hash"), F.octet_length(text).alias("bytes"),
                          F.explode(value_function(runs, RUNS)(text)).alias("run"))
              .select("hash", "bytes", "run.start", "run.windows", F.xxhash64("run.windows").alias("content")))
-    distinct = found.groupBy("content").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
-    windows = distinct.select("content", "n", F.posexplode("windows").alias("place", "window"))
+    distinct = settle(found.groupBy("content").agg(F.count("*").alias("n"), F.first("windows").alias("windows")))
+    windows = distinct.select("n", F.explode("windows").alias("window"))
     repeated = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
-    places = windows.join(repeated, "window", "left_semi").groupBy("content").agg(F.collect_list("place").alias("places"))
+    single = distinct.where("n = 1").select("content", F.posexplode("windows").alias("place", "window"))
+    places = (single.join(repeated, "window", "left_semi").groupBy("content").agg(F.collect_list("place").alias("places"))
+              .union(distinct.where("n > 1").select("content", F.sequence(F.lit(0), F.size("windows") - 1))))
     return (found.select("hash", "bytes", "start", "content").distinct().join(places, "content")
             .groupBy("hash", "bytes").agg(F.flatten(F.collect_list(
                 F.transform("places", lambda p: p + F.col("start")))).alias("starts")))
