@@ -38,6 +38,7 @@ LOOSE = {
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9]){11,18}(?![0-9])"),
     "phone": re.compile(r"[(0-9][0-9().\x20-]{5,18}[0-9](?![0-9])"),
 }
+AT = re.compile(r"@|[(\[]at[)\]]")
 #: The word in front of a value, with what may stand between them.
 CUE = re.compile(r"([^\W\d_]{2,30})[\s:=#.\"'(]{1,4}$")
 CUE_REACH = 36
@@ -91,6 +92,8 @@ def find(text: str | None) -> dict:
         starts.append(a)
         ends.append(max(b, ends[-1] if ends else 0))
     for kind, name in enumerate(KINDS):
+        if name == "email" and not AT.search(text):
+            continue
         for m in LOOSE[name].finditer(text):
             before = bisect_left(starts, m.end())
             free = not before or ends[before - 1] <= m.start()

@@ -16,6 +16,7 @@ toxic texts.
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,6 +44,16 @@ def stems(text: str | None) -> set[str]:
     return found | {word[:n] + "*" for word in found for n in LENGTHS if len(word) >= n}
 
 
+def known_stems(text: str | None, known: Collection[str], heads: set[str]) -> set[str]:
+    """The stems of a text that are ``known``; ``heads`` are their first letters, which rule out most words."""
+    words = {word for word in set(WORD.findall((text or "").lower())) if word[:LENGTHS[0]] in heads}
+    return {stem for word in words for stem in (word, *(word[:n] + "*" for n in LENGTHS if len(word) >= n)) if stem in known}
+
+
+def heads_of(known: Collection[str]) -> set[str]:
+    return {stem[:LENGTHS[0]] for stem in known}
+
+
 @dataclass
 class LabelModel:
     """Weight of each voter that fires in the log odds of toxicity, and of silence from all of them."""
@@ -96,9 +107,9 @@ def lexicons(chosen: list[str]) -> dict[str, set[int]]:
     return {stem: {(rank * step + step // 2) % LEXICONS for step in (1, 3, 5, 7)} for rank, stem in enumerate(chosen)}
 
 
-def fires(text: str | None, members: dict[str, set[int]]) -> list[int]:
+def fires(text: str | None, members: dict[str, set[int]], heads: set[str]) -> list[int]:
     """Places of the voters that fire on a text: lexicons first, then patterns."""
-    votes = set().union(*(members[stem] for stem in stems(text) if stem in members))
+    votes = set().union(*(members[stem] for stem in known_stems(text, members, heads)))
     return sorted(votes) + [LEXICONS + i for i, pattern in enumerate(SHOUTING) if pattern.search(text or "")]
 
 
@@ -133,9 +144,9 @@ def score(docs: DataFrame, labels: DataFrame, may_learn: Column, doc_id: str = "
     known = labels.where(may_learn & F.col(toxic).isNotNull()).groupBy(doc_id).agg(F.max(toxic).alias("toxic"))
     lessons = settle(docs.select(doc_id, F.col(text).alias("text")).join(F.broadcast(sampled(known, doc_id, LABELLED)), doc_id))
     chosen, share = choose_stems(lessons, "text", "toxic")
-    members, voters = lexicons(chosen), LEXICONS + len(SHOUTING)
+    members, heads, voters = lexicons(chosen), heads_of(chosen), LEXICONS + len(SHOUTING)
 
-    vote = value_function(lambda t: fires(t, members), "array<int>")
+    vote = value_function(lambda t: fires(t, members, heads), "array<int>")
     votes = docs.select(vote(text).alias("votes")).groupBy("votes").count()
     pairs = votes.select("count", F.explode("votes").alias("a"), "votes").select("count", "a", F.explode("votes").alias("b"))
     together = np.zeros((voters, voters))
@@ -147,13 +158,13 @@ def score(docs: DataFrame, labels: DataFrame, may_learn: Column, doc_id: str = "
     texts = [r.text for r in lessons.select("text").collect()]
     features, seen = np.zeros((len(texts), len(chosen)), dtype=np.float32), np.zeros((len(texts), voters))
     for i, value in enumerate(texts):
-        features[i, [place[s] for s in stems(value) if s in place]] = 1
-        seen[i, fires(value, members)] = 1
+        features[i, [place[s] for s in known_stems(value, place, heads)]] = 1
+        seen[i, fires(value, members, heads)] = 1
     weights = train_linear(features, model.posterior(seen).astype(np.float32))
     known_weights, base = dict(zip(chosen, weights.tolist())), float(weights[-1])
 
     def rate(value):
-        odds = base + sum(known_weights.get(s, 0.0) for s in stems(value))
+        odds = base + sum(known_weights[s] for s in known_stems(value, known_weights, heads))
         return float(1 / (1 + np.exp(-min(max(odds, -30.0), 30.0))))
 
     return docs.withColumn(into, value_function(rate, "double")(text))

@@ -21,7 +21,7 @@ from effcast.llm.text import value_function
 
 #: A comment, a declaration or a tag; text lies between them.
 MARKUP = re.compile(
-    r"<!--(?:.*?-->|.*)|<[!?][^>]*+>?|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+')*+|[^<>]*+)/?>", re.S)
+    r"<!--(?:.*?-->|.*)|<[!?][^>]*+>?|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+')*+|[^<>]*+)/?(?:>|\Z)", re.S)
 #: Elements whose content is no text of the page.
 SILENT = frozenset("script style template noscript svg math iframe object canvas head title".split())
 #: Elements that start and end a block.
