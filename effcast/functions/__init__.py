@@ -2,7 +2,6 @@
 
 from effcast.functions.exprs import (
     mean_of_present,
-    nan_to_null,
     ratio,
     snake_case,
 )

@@ -30,12 +30,6 @@ def mean_of_present(cols: list[str | Column]) -> Column:
     return F.try_divide(total, count.cast("double"))
 
 
-def nan_to_null(col: str | Column) -> Column:
-    """NaN becomes null so that aggregates skip it, as the trace tools do."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
-
-
 def snake_case(col: str | Column) -> Column:
     """Catalog name to column name: lower case, '/' removed, other runs of
     non-alphanumerics become one underscore, outer underscores dropped."""
@@ -45,15 +39,6 @@ def snake_case(col: str | Column) -> Column:
     return F.regexp_replace(joined, r"^_+|_+$", "")
 
 
-def snake_case_py(name: str) -> str:
-    """The same rule as :func:`snake_case` for a Python string."""
-    import re
-
-    s = name.lower().replace("/", "")
-    s = re.sub(r"[^a-z0-9]+", "_", s)
-    return s.strip("_")
-
-
 def rank_quantile(col: str, q: float, n: Column, small: int = 100, accuracy: int = 10_000) -> Column:
     """A value of the group whose 0-based rank is within ``n / 100`` of ``floor(q (n - 1))``.
 

@@ -26,7 +26,8 @@ from effcast.tasks import ship_by_value
 
 ship_by_value(__name__)
 
-MAX_FLEET_MODELS = 10_000
+#: Fleet models whose weights are broadcast at a time.
+FLEET_CHUNK = 10_000
 
 
 def canonical_names(cols: list[str], max_lookback: int) -> list[str]:
@@ -91,12 +92,18 @@ SCORED_SCHEMA = "model_id string, job_id long, end_time long, horizon int, y dou
 
 
 def score_fleet_models(frame: DataFrame, models: DataFrame, horizons: list[int]) -> DataFrame:
-    """Fleet models applied to every row: a broadcast weight matrix per partition."""
-    fleet = models.where(F.col("job_id").isNull()).limit(MAX_FLEET_MODELS + 1).collect()
-    if len(fleet) > MAX_FLEET_MODELS:
-        raise ValueError(f"{len(fleet)} fleet models exceed the broadcast limit of {MAX_FLEET_MODELS}")
-    if not fleet:
-        return frame.sparkSession.createDataFrame([], SCORED_SCHEMA)
+    """Fleet models applied to every row, some ``FLEET_CHUNK`` at a time: each chunk's weights are broadcast."""
+    fleet = models.where(F.col("job_id").isNull())
+    chunks = -(-fleet.count() // FLEET_CHUNK)
+    scored = frame.sparkSession.createDataFrame([], SCORED_SCHEMA)
+    for k in range(chunks):
+        some = fleet.where(F.pmod(F.xxhash64("model_id", "horizon"), F.lit(chunks)) == k).collect()
+        if some:
+            scored = scored.unionByName(_score_chunk(frame, some, horizons))
+    return scored
+
+
+def _score_chunk(frame: DataFrame, fleet: list, horizons: list[int]) -> DataFrame:
     ids = [r.model_id for r in fleet]
     hz = [int(r.horizon) for r in fleet]
     pos = [horizons.index(h) for h in hz]

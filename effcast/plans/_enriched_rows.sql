@@ -24,6 +24,4 @@ enriched_all AS (
 ),
 enriched AS (
     SELECT * FROM enriched_all
-    WHERE start_time IS NOT NULL AND end_time IS NOT NULL AND job_id IS NOT NULL
-      AND task_index IS NOT NULL AND machine_id IS NOT NULL AND end_time >= start_time
 )

@@ -24,9 +24,11 @@ def _losses(spark, root):
     return read_table(spark, root, "trial_test_losses")
 
 
-def read_trial_params(spark: SparkSession, root: str) -> DataFrame:
-    """Typed trial configurations; malformed ones are set aside (see :func:`trial_params_quarantine`)."""
-    return _params(spark, root)[0]
+def read_trial_params(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed trial configurations; malformed ones go to ``out/quarantine`` with a reason."""
+    valid, malformed = _params(spark, root)
+    malformed.write.parquet(f"{out or work_dir(spark, 'read_trial_params')}/quarantine")
+    return valid
 
 
 def trial_params_quarantine(spark: SparkSession, root: str) -> DataFrame:

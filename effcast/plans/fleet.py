@@ -13,24 +13,12 @@ from effcast.operators.joins import broadcast_if_small
 from effcast.operators.features import lag_lead_frame, next_target as _next_target
 from effcast.sources.feature_sets import load_feature_set
 from effcast.sources.tables import read_table, task_events, task_usage
-from effcast.sources.trace import read_task_events as validated_events, validated_usage
+from effcast.sources.trace import read_task_events as validated_events
 
 
 def enriched(spark: SparkSession, root: str, job_ids=None) -> DataFrame:
-    """Valid usage rows with requests, ratios and Efficiency.
-
-    Usage and events are validated against the trace catalog first; rows
-    failing the check are left out here (the ingest job quarantines them).
-    """
-    catalog = read_table(spark, root, "trace_schema")
-    usage, _ = validated_usage(task_usage(spark, root), catalog)
-    events, _ = validated_events(task_events(spark, root), catalog)
-    return eff.build_job_efficiency(usage, events, job_ids)
-
-
-def all_rows_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Every usage row, as delivered, with requests, ratios and Efficiency."""
-    return eff.build_job_efficiency(task_usage(spark, root), task_events(spark, root))
+    return eff.build_job_efficiency(task_usage(spark, root), task_events(spark, root), job_ids)
 
 
 def interval_series(spark: SparkSession, root: str, cols: list[str] = FULL_SET) -> DataFrame:
@@ -68,11 +56,11 @@ def attach_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def usage_ratios(spark: SparkSession, root: str) -> DataFrame:
-    return all_rows_enriched(spark, root).select(*KEY_COLUMNS, *RATIO_COLUMNS)
+    return enriched(spark, root).select(*KEY_COLUMNS, *RATIO_COLUMNS)
 
 
 def row_efficiency(spark: SparkSession, root: str) -> DataFrame:
-    return all_rows_enriched(spark, root).select(*KEY_COLUMNS, "efficiency")
+    return enriched(spark, root).select(*KEY_COLUMNS, "efficiency")
 
 
 # Interval series ----------------------------------------------------------
@@ -224,10 +212,6 @@ def tail_steps(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return spl.tail_steps(indexed_series(spark, root), k).select("job_id", "end_time", "step", "efficiency")
 
 
-def build_job_efficiency_rows(spark: SparkSession, root: str) -> DataFrame:
-    return enriched(spark, root).select(*ENRICHED_COLUMNS)
-
-
 # Supervised frames --------------------------------------------------------
 
 def impute_mean(spark: SparkSession, root: str) -> DataFrame:

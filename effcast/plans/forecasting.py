@@ -13,7 +13,7 @@ from effcast.operators.features import lag_name
 from effcast.operators.series import step_window
 from effcast.plans.examples import feature_set, multi_horizon_frame, one_step_frame, sequence_series
 from effcast.plans.fleet import enriched
-from effcast.session import work_dir
+from effcast.session import checkpoint_root, work_dir
 from effcast.sources.models import save_models, write_results
 
 
@@ -38,6 +38,7 @@ def train_one_step_forecasters(spark: SparkSession, root: str, n_train: int = 40
     """
     fs = feature_set(spark, root, "full")
     base = out or work_dir(spark, "one_step_forecasters")
+    checkpoint_root(spark)
     fitted = fc.train_one_step(one_step_examples(spark, root, n_train), epochs, seed).checkpoint()
     save_models(fc.one_step_model_rows(fitted, [lag_name(c, 1) for c in fs.measures], fs.name), f"{base}/models")
     fitted.select("job_id", F.posexplode("losses").alias("epoch", "train_loss")).write.parquet(f"{base}/loss_history")

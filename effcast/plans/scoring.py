@@ -10,6 +10,7 @@ from effcast.operators import scoring as sc
 from effcast.operators import series as ser
 from effcast.operators.metrics import rmse_by
 from effcast.plans.fleet import enriched
+from effcast.session import work_dir
 from effcast.sources.tables import read_table
 
 
@@ -26,9 +27,15 @@ def _scored(spark: SparkSession, root: str, models: DataFrame):
     return scored, quarantine
 
 
-def score_linear_models(spark: SparkSession, root: str) -> DataFrame:
-    """Scaled forecasts ``yhat`` and actuals ``y`` of every valid model at every step."""
-    return _scored(spark, root, read_table(spark, root, "linear_models"))[0]
+def score_linear_models(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Scaled forecasts ``yhat`` and actuals ``y`` of every valid model at every step.
+
+    Models with inconsistent weights or unknown features go to
+    ``out/quarantine`` with a reason.
+    """
+    scored, rejected = _scored(spark, root, read_table(spark, root, "linear_models"))
+    rejected.write.parquet(f"{out or work_dir(spark, 'score_linear_models')}/quarantine")
+    return scored
 
 
 def linear_model_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -30,9 +30,10 @@ def ingest_task_usage(spark: SparkSession, root: str, out: str | None = None,
     return table
 
 
-def read_task_events(spark: SparkSession, root: str) -> DataFrame:
-    """Task events with explicit types; rows failing the mandatory checks are dropped."""
-    valid, _ = trace.read_task_events(task_events(spark, root), _catalog(spark, root))
+def read_task_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Task events with explicit types; rows failing a check go to ``out/quarantine`` with a reason."""
+    valid, failing = trace.read_task_events(task_events(spark, root), _catalog(spark, root))
+    failing.write.parquet(f"{out or work_dir(spark, 'read_task_events')}/quarantine")
     return valid
 
 
@@ -47,11 +48,14 @@ def extract_job_usage(spark: SparkSession, root: str, job_ids: list[int] | None
 
 def build_job_efficiency(spark: SparkSession, root: str, job_ids: list[int] | None = None,
                          out: str | None = None) -> DataFrame:
-    """Validate usage and events, enrich every valid usage row, write it partitioned by job."""
-    catalog = _catalog(spark, root)
-    usage, _ = trace.validated_usage(task_usage(spark, root), catalog)
-    events, _ = trace.read_task_events(task_events(spark, root), catalog)
-    rows = eff.build_job_efficiency(usage, events, job_ids)
-    target = out or work_dir(spark, "build_job_efficiency")
-    trace.write_partitioned_by_job(rows, target)
-    return trace.read_partitioned_by_job(spark, target, ENRICHED_COLUMNS)
+    """Enrich every usage row and write the table partitioned by job, under ``out/jobs``.
+
+    Checks only report: a copy of each row that fails one goes to
+    ``out/failing_usage`` or ``out/failing_events`` with a reason.
+    """
+    catalog, target = _catalog(spark, root), out or work_dir(spark, "build_job_efficiency")
+    usage, events = task_usage(spark, root), task_events(spark, root)
+    trace.validated_usage(usage, catalog)[1].write.parquet(f"{target}/failing_usage")
+    trace.read_task_events(events, catalog)[1].write.parquet(f"{target}/failing_events")
+    trace.write_partitioned_by_job(eff.build_job_efficiency(usage, events, job_ids), f"{target}/jobs")
+    return trace.read_partitioned_by_job(spark, f"{target}/jobs", ENRICHED_COLUMNS)

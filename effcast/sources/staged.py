@@ -9,6 +9,7 @@ nothing is ever deleted.  Readers only ever see committed attempts.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -56,6 +57,11 @@ def run_stage(spark: SparkSession, stage: str, write: Callable[[str], None]) ->
     return attempt
 
 
+def stage_name(kind: str, *contents: object) -> str:
+    """Name of a stage that holds exactly these contents, so a rerun over others never takes it for its own."""
+    return f"{kind}-{hashlib.sha256(repr(contents).encode()).hexdigest()[:24]}"
+
+
 def shard_ranges(files: list[str], shards_per_range: int | None) -> list[list[str]]:
     """Input files in name order, cut into consecutive ranges."""
     ordered = sorted(files)

@@ -103,30 +103,26 @@ def input_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def ingest_task_usage(spark: SparkSession, source: str, catalog: DataFrame, out: str,
-                      shards_per_range: int | None = None, max_ranges: int | None = None,
-                      fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+                      shards_per_range: int | None = None, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
     """Load usage shards into one validated table clustered by job and end time.
 
     ``source`` is a folder or file of shards.  Each range of
-    ``shards_per_range`` shards is one committed stage under ``out``; a rerun
-    (after a stop, or with ``max_ranges`` having cut a run short) writes only
-    the missing ranges.  Returns ``(table, quarantine)`` over the committed
-    ranges.
+    ``shards_per_range`` shards is one committed stage under ``out``, named by
+    the shards it holds; a rerun after a stop writes only the missing ranges,
+    also when shards were added or ranges cut differently.  Returns ``(table,
+    quarantine)`` over all ranges.
     """
     layout = usage_layout(catalog)
     files = input_files(spark, source) if fmt == "parquet" else [source]
     ranges = staged.shard_ranges(files, shards_per_range)
     attempts = []
-    for i, paths in enumerate(ranges):
-        if max_ranges is not None and i >= max_ranges:
-            break
-
+    for paths in ranges:
         def write(target, paths=paths):
             rows = read_shards(spark, paths, layout, fmt).withColumn("reason", usage_problems(layout))
             status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine").alias("status")
             clustered(rows.select("*", status), "status").write.partitionBy("status").parquet(target)
 
-        attempts.append(staged.run_stage(spark, f"{out}/range-{i:05d}", write))
+        attempts.append(staged.run_stage(spark, f"{out}/{staged.stage_name('range', paths)}", write))
     return (_read_part(spark, attempts, "valid", layout_schema(layout)).select(*USAGE_COLUMNS),
             _read_part(spark, attempts, "quarantine", layout_schema(layout).add("reason", T.StringType())))
 
@@ -156,34 +152,32 @@ def validated_usage(usage: DataFrame, catalog: DataFrame) -> tuple[DataFrame, Da
 
 
 def extract_job_usage(spark: SparkSession, source: str, catalog: DataFrame, job_ids: list[int], out: str,
-                      shards_per_range: int | None = None, max_ranges: int | None = None) -> DataFrame:
+                      shards_per_range: int | None = None) -> DataFrame:
     """Every usage row of the chosen jobs, written as one output folder per job.
 
     Shard ranges are extracted (a pushed-down ``job_id IN`` filter) into
     committed stages; once all ranges are done they are stacked into the
-    final per-job folders ``out/jobs/<attempt>/job_id=<id>``.  A rerun
-    resumes at the first unfinished range.
+    final per-job folders ``out/jobs-<name>/<attempt>/job_id=<id>``.  A rerun
+    resumes at the first unfinished range.  Stages are named by their shards
+    and job ids, so ``out`` can serve several requests.
     """
     layout = usage_layout(catalog)
-    ids = [int(j) for j in job_ids]
+    ids = sorted({int(j) for j in job_ids})
     ranges = staged.shard_ranges(input_files(spark, source), shards_per_range)
     attempts = []
-    for i, paths in enumerate(ranges):
-        if max_ranges is not None and i >= max_ranges:
-            return _empty_usage(spark)
-
+    for paths in ranges:
         def write(target, paths=paths):
             rows = read_shards(spark, paths, layout).where(F.col("job_id").isin(ids))
             clustered(rows).write.parquet(target)
 
-        attempts.append(staged.run_stage(spark, f"{out}/range-{i:05d}", write))
+        attempts.append(staged.run_stage(spark, f"{out}/{staged.stage_name('range', paths, ids)}", write))
     schema = layout_schema(layout)
 
     def stack(target):
         parts = spark.read.schema(schema).parquet(*attempts) if attempts else _empty_usage(spark)
         clustered(parts).write.partitionBy("job_id").parquet(target)
 
-    final = staged.run_stage(spark, f"{out}/jobs", stack)
+    final = staged.run_stage(spark, f"{out}/{staged.stage_name('jobs', ranges, ids)}", stack)
     return read_partitioned_by_job(spark, final, USAGE_COLUMNS)
 
 

@@ -15,6 +15,7 @@ SETTINGS = INT_SETTINGS + REAL_SETTINGS
 TRIAL_COLUMNS = ["trial_id", "experiment", "trial_dir", "job_id"]
 
 _CONFIG = T.StructType([T.StructField(k, T.DoubleType()) for k in SETTINGS])
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INT_MAX = 2 ** 31 - 1
 
 
@@ -28,7 +29,10 @@ def parse_trial_params(trial_params: DataFrame) -> tuple[DataFrame, DataFrame]:
     the trial's columns, the text and a ``reason``.
     """
     parsed = trial_params.select(*TRIAL_COLUMNS, "params_json",
-                                 F.from_json("params_json", _CONFIG, {"mode": "PERMISSIVE"}).alias("p"))
+                                 F.from_json("params_json", _CONFIG, _STRICT).alias("p"))
+    # As the only element of a list, the text must be one object with nothing after it.
+    listed = F.from_json(F.concat(F.lit("["), "params_json", F.lit("]")), "array<map<string,string>>", _STRICT)
+    alone = F.coalesce(F.size(listed) == 1, F.lit(False))
     problems = []
     for k in SETTINGS:
         v = F.col(f"p.{k}")
@@ -38,7 +42,7 @@ def parse_trial_params(trial_params: DataFrame) -> tuple[DataFrame, DataFrame]:
             problems.append(F.when(v.isNotNull() & bad_int, F.lit(f"{k}: not an integer")))
         else:
             problems.append(F.when(v.isNotNull() & F.isnan(v), F.lit(f"{k}: not a number")))
-    reason = F.when(F.col("p").isNull(), F.lit("not a JSON object")).otherwise(
+    reason = F.when(F.col("p").isNull() | ~alone, F.lit("not a JSON object")).otherwise(
         F.nullif(F.concat_ws("; ", *problems), F.lit("")))
     checked = parsed.withColumn("reason", reason)
     valid = checked.where(F.col("reason").isNull()).select(

@@ -28,15 +28,38 @@ def _rows(df):
     return df.toPandas()
 
 
-def test_ingest_resumes_after_a_stop(spark, odd, sharded, scratch):
+@pytest.fixture()
+def stops_after(monkeypatch):
+    """Make the next run fail before it writes its ``n + 1``-th stage."""
+    run_stage = staged.run_stage
+
+    def arm(n):
+        done = []
+
+        def stage(*args):
+            if len(done) == n:
+                raise KeyboardInterrupt
+            done.append(args)
+            return run_stage(*args)
+
+        monkeypatch.setattr(staged, "run_stage", stage)
+
+    yield arm
+
+
+def test_ingest_resumes_after_a_stop(spark, odd, sharded, scratch, stops_after, monkeypatch):
     catalog = read_table(spark, odd, "trace_schema")
     out = f"{scratch}/ingest"
-    part, _ = trace.ingest_task_usage(spark, sharded, catalog, out, shards_per_range=2, max_ranges=2)
+    stops_after(2)
+    with pytest.raises(KeyboardInterrupt):
+        trace.ingest_task_usage(spark, sharded, catalog, out, shards_per_range=2)
+    monkeypatch.undo()
     assert len(staged.children(spark, out)) == 2
     full, quarantine = trace.ingest_task_usage(spark, sharded, catalog, out, shards_per_range=2)
     again, _ = trace.ingest_task_usage(spark, sharded, catalog, out, shards_per_range=2)
     once, _ = trace.ingest_task_usage(spark, sharded, catalog, f"{scratch}/once", shards_per_range=2)
-    assert part.count() < full.count()
+    wider, _ = trace.ingest_task_usage(spark, sharded, catalog, out, shards_per_range=3)
+    assert_frames_match(_rows(wider), _rows(once))
     assert_frames_match(_rows(full), _rows(once))
     assert_frames_match(_rows(again), _rows(once))
     src = task_usage(spark, odd)
@@ -65,20 +88,53 @@ def test_catalog_names_and_unknown_table(spark, odd):
         cat.check_layout(cat.table_layout(catalog, "task_usage"), USAGE_COLUMNS[::-1], "task_usage")
 
 
-def test_extract_matches_job_value_and_resumes(spark, odd, sharded, scratch):
+def test_extract_matches_job_value_and_resumes(spark, odd, sharded, scratch, stops_after, monkeypatch):
     catalog = read_table(spark, odd, "trace_schema")
     usage = task_usage(spark, odd)
     ids = [r.job_id for r in usage.select("job_id").distinct().orderBy("job_id").limit(2).collect()]
     prefix = int(str(ids[0])[:5])
     out = f"{scratch}/extract"
-    stopped = trace.extract_job_usage(spark, sharded, catalog, ids + [prefix], out, shards_per_range=2,
-                                      max_ranges=1)
-    assert stopped.count() == 0
+    stops_after(1)
+    with pytest.raises(KeyboardInterrupt):
+        trace.extract_job_usage(spark, sharded, catalog, ids + [prefix], out, shards_per_range=2)
+    monkeypatch.undo()
     got = trace.extract_job_usage(spark, sharded, catalog, ids + [prefix], out, shards_per_range=2)
     expected = usage.where(F.col("job_id").isin(ids))
     assert_frames_match(_rows(got), _rows(expected))
-    folders = staged.children(spark, staged.committed_attempt(spark, f"{out}/jobs"))
+    stage, = [name for name in staged.children(spark, out) if name.startswith("jobs-")]
+    folders = staged.children(spark, staged.committed_attempt(spark, f"{out}/{stage}"))
     assert sorted(folders) == sorted(f"job_id={i}" for i in ids)
+    other = trace.extract_job_usage(spark, sharded, catalog, ids[:1], out, shards_per_range=2)
+    assert_frames_match(_rows(other), _rows(usage.where(F.col("job_id") == ids[0])))
+
+
+def test_every_row_is_enriched_and_failing_rows_are_copied(spark, odd, scratch):
+    from effcast.plans import trace as jobs
+
+    assert jobs.build_job_efficiency(spark, odd, out=scratch).count() == task_usage(spark, odd).count()
+    failing = spark.read.parquet(f"{scratch}/failing_usage").collect()
+    assert [r.reason for r in failing] == ["end_time before start_time"] * 3
+
+
+def test_trial_settings_must_be_one_strict_json_object(spark):
+    import json
+
+    from effcast.sources.trials import INT_SETTINGS, REAL_SETTINGS, parse_trial_params
+
+    good = json.dumps({k: 1 for k in INT_SETTINGS} | {k: 0.5 for k in REAL_SETTINGS})
+    texts = [good, good.replace('"', "'"), good + " x", f"{good},{good}", good.replace("0.5", '"Infinity"'), "[]", None]
+    rows = [(str(i), "e", "d", 1, text) for i, text in enumerate(texts)]
+    valid, rejected = parse_trial_params(spark.createDataFrame(
+        rows, "trial_id string, experiment string, trial_dir string, job_id long, params_json string"))
+    assert [r.trial_id for r in valid.collect()] == ["0"]
+    assert rejected.where("reason is not null").count() == len(texts) - 1
+
+
+def test_series_without_values_has_null_forecasts(spark):
+    from effcast.operators.forecasting import arima_holdout
+
+    rows = arima_holdout(spark.createDataFrame([(1, t, None) for t in range(45)], "job_id long, end_time long, efficiency double"), 40)
+    assert [r.yhat for r in rows.collect()] == [None] * 5
 
 
 def test_enriched_csv_round_trip_with_nulls(spark, odd, scratch):
