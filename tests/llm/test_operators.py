@@ -180,10 +180,10 @@ def test_main_text_of_a_page_without_article_element(spark):
 
 
 def test_toxicity_finds_held_out_texts(spark, data_root):
-    root = f"{data_root}/sf0.01"
+    root = f"{data_root}/sf0.1"  # the smaller tables have some 40 toxic labels, too few for rare stems
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
     held_out = F.col("doc_id") % 4 == 1
     rows = toxicity.score(docs, labels, ~held_out).join(labels, "doc_id").where(held_out).select("toxic", "toxicity").collect()
     toxic, clean = [r.toxicity for r in rows if r.toxic], [r.toxicity for r in rows if not r.toxic]
-    assert sum(s >= 0.3 for s in toxic) >= 0.6 * len(toxic) and sum(s >= 0.3 for s in clean) <= 0.1 * len(clean)
+    assert sum(s >= 0.3 for s in toxic) >= 0.8 * len(toxic) and sum(s >= 0.3 for s in clean) <= 0.05 * len(clean)
     assert toxicity.score(docs.limit(0), labels, ~held_out).count() == 0
