@@ -53,6 +53,12 @@ def digits(value: str) -> str:
     return re.sub("[^0-9]", "", value)
 
 
+def ip_part(value: str) -> bool:
+    """Whether digits make a number of at most 255, however many there are."""
+    value = value.lstrip("0")
+    return len(value) <= 3 and int(value or 0) <= 255
+
+
 def luhn(number: str) -> bool:
     """Whether the check digit of a card number is right."""
     doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(number))]
@@ -76,7 +82,7 @@ def emails(text: str) -> list[tuple[int, int]]:
 def strict(text: str) -> list[tuple[int, int, int]]:
     """Kind, start and end of all identifiers of strict form, by kind and place."""
     spans = [(0, *span) for span in emails(text)]
-    spans += [(1, *m.span()) for m in IP.finditer(text) if all(int(p) <= 255 for p in m.group().split("."))]
+    spans += [(1, *m.span()) for m in IP.finditer(text) if all(map(ip_part, m.group().split(".")))]
     spans += [(2, *m.span()) for m in CARD.finditer(text) if 16 <= len(n := digits(m.group())) <= 19 and luhn(n)]
     spans += [(3, *m.span()) for m in PHONE.finditer(text) if 8 <= len(digits(m.group())) <= 15]
     return spans

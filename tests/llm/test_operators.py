@@ -154,6 +154,11 @@ def test_addresses_are_found_from_left_to_right():
     assert [text[a:b] for kind, a, b in pii.strict(text)] == ["a@b.com", "_x@d.e", "q.w@x-y.z", "1.2.3.4"]
 
 
+def test_address_parts_of_any_length():
+    assert pii.strict("9" * 5000 + ".1.1.1 or 1.1.1.256") == []
+    assert pii.strict("0" * 5000 + "1.2.3.255") == [(1, 0, 5009)]
+
+
 def test_token_counts_after_edits_equal_a_full_count(monkeypatch):
     monkeypatch.setattr(tokens, "LEAF", 10)
     pretoken = re.compile(r" ?\w+| ?[^\s\w]+|\s+(?!\S)|\s+")
