@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effcast.operators import forecasting as fc
+from effcast.operators import search
 from effcast.operators import series as ser
 from effcast.operators import splits as spl
 from effcast.operators.features import lag_name
 from effcast.operators.series import step_window
-from effcast.plans.examples import feature_set, multi_horizon_frame, one_step_frame, sequence_series
+from effcast.plans.examples import feature_set, multi_horizon_frame, one_step_frame, scaled_series, sequence_series
 from effcast.plans.fleet import enriched
 from effcast.session import checkpoint_root, work_dir
 from effcast.sources.models import save_models, write_results
@@ -47,6 +48,27 @@ def train_one_step_forecasters(spark: SparkSession, root: str, n_train: int = 40
     return results
 
 
+def search_hyperparameters(spark: SparkSession, root: str, n_trials: int = 100, seed: int = 0,
+                           out: str | None = None) -> DataFrame:
+    """Try random training settings for every job's one-step forecaster and score each job's winner.
+
+    Writes the validation loss of every candidate and epoch to
+    ``out/loss_history`` and the winners with their settings to ``out/models``.
+    """
+    fs = feature_set(spark, root, "full")
+    base = out or work_dir(spark, "search_hyperparameters")
+    frame = one_step_frame(scaled_series(spark, root, fs)[0], fs.measures, fs.target, 0)
+    split = spl.split_three_way(frame.withColumn("n_steps", F.count(F.lit(1)).over(ser.job_window())))
+    search.search(split.where("not label_imputed"), n_trials, seed).write.parquet(f"{base}/trials")
+    found = spark.read.parquet(f"{base}/trials")
+    found.select("job_id", "trial", F.posexplode("losses").alias("epoch", "validation_loss")).write.parquet(
+        f"{base}/loss_history")
+    names = F.array(*[F.lit(lag_name(c, 1)) for c in fs.measures])
+    found.where("best").select("job_id", "trial", "lr", "batch_size", "epochs", names.alias("feature_names"), "weights",
+                               "intercept").write.parquet(f"{base}/models")
+    return found.drop("losses", "weights", "intercept")
+
+
 def repeat_experiment(spark: SparkSession, root: str, n_rep: int = 3, n_train: int = 4032, epochs: int = 200,
                       seed: int = 0, out: str | None = None) -> DataFrame:
     """Independent refits of the one-step experiment, a result row per repetition."""

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from effcast.operators import forecasting as fc
+from effcast.operators import search
 from effcast.operators.learners import arima_forecast, fit_arma, fit_linear_mae
 from effcast.plans import forecasting
 
@@ -119,3 +120,18 @@ def test_forecasting_jobs_run_on_trace(spark, data_root, scratch):
     assert set(mh.horizon) == {3, 6, 12}
     seq = forecasting.fit_sequence(spark, root, out=f"{scratch}/seq").toPandas()
     assert len(seq) > 0 and (seq.offset == 0).all()
+
+
+def test_search_halves_candidates_and_beats_the_previous_value(spark):
+    rows = ar_examples(spark, jobs=2, n=600, n_train=600).toPandas()
+    rows["split"] = np.where(rows.end_time < 360 * 300, "train", np.where(rows.end_time < 480 * 300, "validation", "test"))
+    lone = rows[rows.job_id == 1].assign(job_id=9, split="train")  # nothing to validate on
+    found = search.search(spark.createDataFrame(pd.concat([rows, lone])), n_trials=20, seed=4).toPandas()
+    assert sorted(found.job_id.unique()) == [0, 1]
+    for job, trials in found.groupby("job_id"):
+        assert trials.epochs.value_counts().to_dict() == {5: 10, 10: 5, 20: 3, 30: 2}
+        assert (trials.losses.str.len() == trials.epochs).all()
+        best = trials[trials.best].iloc[0]
+        assert best.validation_loss == trials.validation_loss.min() and trials.test_loss.notna().sum() == 1
+        test = rows[(rows.job_id == job) & (rows.split == "test")]
+        assert best.test_loss < np.mean((test.label - test.features.str[0]) ** 2)
