@@ -7,10 +7,10 @@ cross jobs.  They run as window functions over ``job_id`` ordered by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from effcast.columns import TARGET
+from effcast.columns import ORDER, TARGET
 from effcast.operators.series import job_window, step_window
 
 
@@ -34,6 +34,28 @@ def lag_lead_frame(series: DataFrame, cols: list[str], n_in: int = 1, n_out: int
     return series.select(*keys, *lags, *leads)
 
 
+def filled_lags(series: DataFrame, cols: list[str], lookback: int, into: str) -> DataFrame:
+    """Add an array of ``cols`` at the last ``lookback`` steps, oldest first.
+
+    A missing value becomes the job's mean of that column at that lag, else 0.
+    All columns shift together as one array, so a lag costs one window
+    function.  The mean at lag ``k`` is the running mean ``k`` steps before
+    the end of the series.
+    """
+    missing = F.array(*[F.lit(None).cast("double")] * len(cols))
+    so_far = step_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    from_end = job_window().orderBy(F.desc(ORDER)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    packed = series.withColumns({"__now": F.array(*[F.col(c).cast("double") for c in cols]),
+                                 "__mean": F.array(*[F.avg(c).over(so_far) for c in cols])})
+
+    def at(k):
+        return F.zip_with(F.coalesce(F.lag("__now", k).over(step_window()), missing),
+                          F.coalesce(F.nth_value("__mean", k + 1).over(from_end), missing),
+                          lambda value, mean: F.coalesce(value, mean, F.lit(0.0)))
+
+    return packed.withColumn(into, F.flatten(F.array(*[at(k) for k in range(lookback, 0, -1)]))).drop("__now", "__mean")
+
+
 def impute_mean(frame: DataFrame, cols: list[str], label: str | None = None) -> DataFrame:
     """Fill nulls with the column's own per-job mean (taken after shifting), else 0.
 

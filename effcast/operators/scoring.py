@@ -19,9 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effcast.operators.features import lag_name
+from effcast.operators.features import filled_lags, lag_name
 from effcast.operators.joins import broadcast_if_small
-from effcast.operators.series import job_window, step_window
+from effcast.operators.series import step_window
 from effcast.tasks import ship_by_value
 
 ship_by_value(__name__)
@@ -37,16 +37,9 @@ def canonical_names(cols: list[str], max_lookback: int) -> list[str]:
 def scoring_frame(scaled: DataFrame, cols: list[str], target: str, max_lookback: int,
                   horizons: list[int]) -> DataFrame:
     """Filled lag array ``x`` and raw future targets ``y_h<h>`` per job and step."""
-    w, j = step_window(), job_window()
-    lags = [(c, k) for k in range(max_lookback, 0, -1) for c in cols]
-    shifted = scaled.select(
-        "job_id", "end_time", *[F.lag(c, k).over(w).alias(lag_name(c, k)) for c, k in lags],
-        *[(F.col(target) if h == 0 else F.lead(target, h).over(w)).alias(f"y_h{h}") for h in horizons])
-    return shifted.select(
-        "job_id", "end_time",
-        F.array(*[F.coalesce(F.col(lag_name(c, k)), F.avg(lag_name(c, k)).over(j), F.lit(0.0))
-                  for c, k in lags]).alias("x"),
-        F.array(*[F.col(f"y_h{h}") for h in horizons]).alias("y_by_horizon"))
+    leads = [F.col(target) if h == 0 else F.lead(target, h).over(step_window()) for h in horizons]
+    return filled_lags(scaled, cols, max_lookback, "x").select(
+        "job_id", "end_time", "x", F.array(*leads).alias("y_by_horizon"))
 
 
 def resolve_models(models: DataFrame, sets: DataFrame, names: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from effcast.operators import series as ser
 from effcast.operators import splits as spl
-from effcast.operators.features import lag_name
+from effcast.operators.features import filled_lags, lag_name
 from effcast.operators.series import job_window, step_window
 from effcast.plans.fleet import enriched
 from effcast.session import work_dir
@@ -29,14 +29,14 @@ def feature_set(spark: SparkSession, root: str, name: str) -> FeatureSet:
     return load_feature_set(read_table(spark, root, "feature_sets"), name)
 
 
-def scaled_series(spark: SparkSession, root: str, fs: FeatureSet) -> tuple[DataFrame, DataFrame]:
-    """The job's mean interval series scaled with its own statistics, and those statistics.
+def scaled_series(spark: SparkSession, root: str, fs: FeatureSet, agg: str = "mean") -> tuple[DataFrame, DataFrame]:
+    """The job's interval series (``agg``: mean, q95 or max) scaled with its own statistics, and those statistics.
 
     The series is persisted because both the statistics and the scaled rows
     read it; it holds one row per job and interval.
     """
     cols = fs.measures
-    series = ser.aggregate_mean(enriched(spark, root), cols, with_count=False).persist(
+    series = ser.aggregate(enriched(spark, root), agg, cols).persist(
         StorageLevel.MEMORY_AND_DISK)
     stats = ser.fit_minmax(series, cols)
     scaled = ser.scale_with(series, ser.minmax_stats_wide(series, cols), cols)
@@ -59,10 +59,10 @@ def one_step_frame(scaled: DataFrame, cols: list[str], target: str, n_train: int
 
 
 def prepare_one_step_examples(spark: SparkSession, root: str, n_train: int = 4032, set_name: str = "full",
-                              out: str | None = None) -> DataFrame:
+                              out: str | None = None, agg: str = "mean") -> DataFrame:
     """One-step examples per job, written partitioned by split beside the scaler table."""
     fs = feature_set(spark, root, set_name)
-    scaled, stats = scaled_series(spark, root, fs)
+    scaled, stats = scaled_series(spark, root, fs, agg)
     examples = one_step_frame(scaled, fs.measures, fs.target, n_train)
     base = out or work_dir(spark, "one_step_examples")
     stats.write.parquet(f"{base}/scaler")
@@ -74,28 +74,23 @@ def prepare_one_step_examples(spark: SparkSession, root: str, n_train: int = 403
 def multi_horizon_frame(scaled: DataFrame, cols: list[str], target: str, lookback: int,
                         horizons: list[int]) -> DataFrame:
     """``lookback`` lags of every column (oldest first) and target leads, filled per job."""
-    w, j = step_window(), job_window()
-    lag_cols = [(c, k) for k in range(lookback, 0, -1) for c in cols]
-    shifted = scaled.select(
-        "job_id", "end_time", (F.row_number().over(w) - 1).cast("int").alias("step"),
-        *[F.lag(c, k).over(w).alias(lag_name(c, k)) for c, k in lag_cols],
+    w = step_window()
+    shifted = filled_lags(scaled, cols, lookback, "features").select(
+        "job_id", "end_time", (F.row_number().over(w) - 1).cast("int").alias("step"), "features",
         *[(F.col(target) if h == 0 else F.lead(target, h).over(w)).alias(f"label_h{h}") for h in horizons])
-    def fill(c):
-        return F.coalesce(F.col(c), F.avg(c).over(j), F.lit(0.0))
-
+    labels = [f"label_h{h}" for h in horizons]
     return shifted.select(
-        "job_id", "end_time", "step",
-        F.array(*[fill(lag_name(c, k)) for c, k in lag_cols]).alias("features"),
-        F.array(*[fill(f"label_h{h}") for h in horizons]).alias("labels"),
-        F.array(*[F.col(f"label_h{h}").isNull() for h in horizons]).alias("labels_imputed"))
+        "job_id", "end_time", "step", "features",
+        F.array(*[F.coalesce(F.col(c), F.avg(c).over(job_window()), F.lit(0.0)) for c in labels]).alias("labels"),
+        F.array(*[F.col(c).isNull() for c in labels]).alias("labels_imputed"))
 
 
 def prepare_multi_horizon_examples(spark: SparkSession, root: str, lookback: int = 12,
                                    horizons=(3, 6, 12), set_name: str = "full",
-                                   out: str | None = None) -> DataFrame:
+                                   out: str | None = None, agg: str = "mean") -> DataFrame:
     """Multi-horizon examples per job with the scaler table kept beside them."""
     fs = feature_set(spark, root, set_name)
-    scaled, stats = scaled_series(spark, root, fs)
+    scaled, stats = scaled_series(spark, root, fs, agg)
     base = out or work_dir(spark, "multi_horizon_examples")
     stats.write.parquet(f"{base}/scaler")
     return multi_horizon_frame(scaled, fs.measures, fs.target, lookback, list(horizons))
