@@ -1,7 +1,11 @@
 """Seeded window sampling and sequence windows."""
 
+import pytest
+
 from effcast.operators import splits as spl
+from effcast.operators.series import aggregate, minmax_scale
 from effcast.plans import examples
+from effcast.plans.fleet import enriched
 
 
 def test_sample_windows_counts_range_and_repeat(spark, data_root):
@@ -41,3 +45,13 @@ def test_sequence_windows_hand_case(spark):
     assert [r.decoder for r in out] == [[1.0, 2.0], [2.0, 3.0], [3.0, 4.0]]
     assert [r.target for r in out] == [[3.0], [4.0], [5.0]]
     assert [r.encoder for r in out][0] == [[0.0], [1.0]]
+
+
+@pytest.mark.parametrize("agg", ["q95", "max"])
+def test_examples_from_other_interval_aggregations(spark, tiny, scratch, agg):
+    """The label is the chosen aggregate of Efficiency, scaled by its own range in the job."""
+    found = examples.prepare_one_step_examples(spark, tiny, out=scratch, agg=agg).where("not label_imputed")
+    series = aggregate(enriched(spark, tiny), agg, ["efficiency"])
+    scaled = minmax_scale(series, ["efficiency"]).where("efficiency is not null")
+    both = found.join(scaled, ["job_id", "end_time"])
+    assert found.count() == scaled.count() == both.where("abs(label - efficiency) < 1e-9").count() > 0
