@@ -11,6 +11,8 @@ beside the examples, so scores can be mapped back to original units.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,19 +45,20 @@ def scaled_series(spark: SparkSession, root: str, fs: FeatureSet, agg: str = "me
     return scaled, stats
 
 
-def one_step_frame(scaled: DataFrame, cols: list[str], target: str, n_train: int) -> DataFrame:
-    """Lag-1 inputs and the current target, filled per job, with step and split."""
+def one_step_frame(scaled: DataFrame, cols: list[str], target: str, n_train: int,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Lag-1 inputs and the current target, filled per job, with step and split; columns in ``keep`` stay."""
     w = step_window()
     lags = {c: F.lag(c, 1).over(w) for c in cols}
     shifted = scaled.select("job_id", "end_time", (F.row_number().over(w) - 1).cast("int").alias("step"),
-                            *[lags[c].alias(lag_name(c, 1)) for c in cols], F.col(target).alias("label"))
+                            *[lags[c].alias(lag_name(c, 1)) for c in cols], F.col(target).alias("label"), *keep)
     fill = {c: F.coalesce(F.col(c), F.avg(c).over(job_window()), F.lit(0.0))
             for c in [lag_name(x, 1) for x in cols] + ["label"]}
     return shifted.select(
         "job_id", "end_time", "step",
         F.when(F.col("step") < n_train, "train").otherwise("test").alias("split"),
         F.array(*[fill[lag_name(c, 1)] for c in cols]).alias("features"),
-        fill["label"].alias("label"), F.col("label").isNull().alias("label_imputed"))
+        fill["label"].alias("label"), F.col("label").isNull().alias("label_imputed"), *keep)
 
 
 def prepare_one_step_examples(spark: SparkSession, root: str, n_train: int = 4032, set_name: str = "full",
@@ -99,13 +102,21 @@ def prepare_multi_horizon_examples(spark: SparkSession, root: str, lookback: int
 def sequence_series(rows: DataFrame, fs: FeatureSet) -> DataFrame:
     """Complete task rows scaled per job over those rows, then averaged per interval.
 
-    Statistics come from one aggregation per job and are joined back, so no
-    window ever spans a job's task rows.
+    Scaling is linear, so the mean of an interval's scaled rows is its scaled
+    mean: one aggregation over task rows gives each interval's means and
+    extremes, and the job's range comes from those.
     """
     cols = fs.measures
     complete = ser.drop_incomplete(rows.select("job_id", fs.order, *cols), [fs.order, *cols])
-    scaled = ser.scale_with(complete, ser.minmax_stats_wide(complete, cols), cols)
-    return scaled.groupBy("job_id", fs.order).agg(*[F.avg(c).alias(c) for c in cols])
+    series = complete.groupBy("job_id", fs.order).agg(
+        *[F.avg(c).alias(c) for c in cols], *[F.min(c).alias(f"{c}__min") for c in cols],
+        *[F.max(c).alias(f"{c}__max") for c in cols])
+    ranged = series.select("job_id", fs.order, *cols,
+                           *[F.min(f"{c}__min").over(job_window()).alias(f"{c}__lo") for c in cols],
+                           *[F.max(f"{c}__max").over(job_window()).alias(f"{c}__hi") for c in cols])
+    lo, hi = (lambda c: F.col(f"{c}__lo")), (lambda c: F.col(f"{c}__hi"))
+    return ranged.select("job_id", fs.order, *[
+        F.when(lo(c) == hi(c), 0.0).otherwise((F.col(c) - lo(c)) / (hi(c) - lo(c))).alias(c) for c in cols])
 
 
 def prepare_sequence_series(spark: SparkSession, root: str, set_name: str = "full") -> DataFrame:

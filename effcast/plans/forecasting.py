@@ -11,6 +11,7 @@ from effcast.operators import search
 from effcast.operators import series as ser
 from effcast.operators import splits as spl
 from effcast.operators.features import lag_name
+from effcast.operators.sequence import fit_sequence_model
 from effcast.operators.series import step_window
 from effcast.plans.examples import feature_set, multi_horizon_frame, one_step_frame, scaled_series, sequence_series
 from effcast.plans.fleet import enriched
@@ -21,13 +22,12 @@ from effcast.sources.models import save_models, write_results
 def one_step_examples(spark: SparkSession, root: str, n_train: int = 4032, set_name: str = "full") -> DataFrame:
     """One-step examples with the previous original Efficiency and the job's target range."""
     fs = feature_set(spark, root, set_name)
-    cols = fs.measures
-    series = ser.aggregate_mean(enriched(spark, root), cols, with_count=False).persist(StorageLevel.MEMORY_AND_DISK)
-    wide = ser.minmax_stats_wide(series, cols)
-    examples = one_step_frame(ser.scale_with(series, wide, cols), cols, fs.target, n_train)
-    prev = series.select("job_id", "end_time", F.lag(fs.target).over(step_window()).alias("prev_efficiency"))
-    rng = wide.select("job_id", F.col(f"{fs.target}__min").alias("lo"), F.col(f"{fs.target}__max").alias("hi"))
-    return examples.join(prev, ["job_id", "end_time"]).join(rng, "job_id")
+    series = ser.aggregate_mean(enriched(spark, root), fs.measures, with_count=False)
+    known = series.select("*", F.lag(fs.target).over(step_window()).alias("prev_efficiency"),
+                          F.min(fs.target).over(ser.job_window()).alias("lo"),
+                          F.max(fs.target).over(ser.job_window()).alias("hi"))
+    return one_step_frame(ser.minmax_scale(known, fs.measures), fs.measures, fs.target, n_train,
+                          ["prev_efficiency", "lo", "hi"])
 
 
 def train_one_step_forecasters(spark: SparkSession, root: str, n_train: int = 4032, epochs: int = 200,
@@ -100,49 +100,39 @@ def fit_multi_horizon(spark: SparkSession, root: str, p: float = 0.7, lookback:
                                    list(horizons), base, names)
 
 
-def fit_sequence(spark: SparkSession, root: str, L: int = 64, P: int = 1, reg: float = 1e-3,
+def fit_sequence(spark: SparkSession, root: str, L: int = 64, P: int = 1, epochs: int = 8,
                  out: str | None = None) -> DataFrame:
-    """A linear sequence forecaster over flattened windows, one regressor per offset.
+    """A linear sequence forecaster over flattened windows, one model per offset.
 
-    Trained on 'train' windows under squared error, its validation MSE is
-    written per offset, and it predicts every 'test' window.
+    Trained on 'train' windows under squared error; predicts every 'test'
+    window.  Writes the models to ``out/models`` and the validation loss before
+    training (epoch 0) and after each epoch to ``out/validation_loss``.
     """
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import LinearRegression
-
     fs = feature_set(spark, root, "full")
     series = spl.split_three_way(ser.index_steps(sequence_series(enriched(spark, root), fs)))
     windows = spl.sequence_windows(series, list(fs.features), L, P, fs.target)
-    flat = windows.select("job_id", "split", "window_start",
-                          array_to_vector(F.concat(F.flatten("encoder"), F.col("decoder"))).alias("features"),
+    flat = windows.select("job_id", "split", "window_start", F.concat(F.flatten("encoder"), F.col("decoder")).alias("features"),
                           "target").persist(StorageLevel.MEMORY_AND_DISK)
-    base = out or work_dir(spark, "sequence_forecaster")
-    parts, losses = [], []
+    models, losses = [], []
+    result = spark.createDataFrame([], "job_id long, window_start int, offset int, y double, yhat double")
     for offset in range(P):
-        rows = flat.select("job_id", "split", "window_start", "features",
-                           F.element_at("target", offset + 1).alias("label"))
-        lr = LinearRegression(regParam=reg, elasticNetParam=0.0, solver="normal", standardization=False)
-        train = rows.where(F.col("split") == "train")
-        if train.limit(1).count() == 0:
-            continue
-        model = lr.fit(train)
-        model.save(f"{base}/offset={offset}")
-        val = model.transform(rows.where(F.col("split") == "validation"))
-        losses.append(val.agg(F.lit(offset).alias("offset"),
-                              F.avg(F.pow(F.col("label") - F.col("prediction"), 2)).alias("validation_mse")))
-        test = model.transform(rows.where(F.col("split") == "test"))
-        parts.append(test.select("job_id", "window_start", F.lit(offset).alias("offset"),
-                                 F.col("label").alias("y"), F.col("prediction").alias("yhat")))
-    if not parts:
-        return spark.createDataFrame([], "job_id long, window_start int, offset int, y double, yhat double")
-    for i, loss in enumerate(losses):
-        loss.write.parquet(f"{base}/validation_loss/offset={i}")
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
+        rows = flat.withColumn("label", F.element_at("target", offset + 1))
+        model = fit_sequence_model(rows, L * (len(fs.features) + 1) - 1, epochs)
+        if model is None:
+            break
+        models.append((offset, model.intercept, model.weights.tolist()))
+        losses += [(offset, epoch, loss) for epoch, loss in enumerate(model.losses)]
+        result = result.unionByName(rows.where(F.col("split") == "test").select(
+            "job_id", "window_start", F.lit(offset).alias("offset"), F.col("label").alias("y"),
+            model.predict("features").alias("yhat")))
+    base = out or work_dir(spark, "sequence_forecaster")
+    spark.createDataFrame(models, "offset int, intercept double, weights array<double>").write.parquet(f"{base}/models")
+    spark.createDataFrame(losses, "offset int, epoch int, validation_mse double").write.parquet(f"{base}/validation_loss")
     return result
 
 
-def arima_forecast(spark: SparkSession, root: str, n_train: int = 8000) -> DataFrame:
+def arima_forecast(spark: SparkSession, root: str, n_train: int = 8000, max_p: int = 3, max_d: int = 2,
+                   max_q: int = 3) -> DataFrame:
+    """Forecasts of every job's steps after ``n_train``; the order search goes up to the given orders."""
     series = ser.aggregate_mean(enriched(spark, root), [ser.TARGET], with_count=False)
-    return fc.arima_holdout(series, n_train)
+    return fc.arima_holdout(series, n_train, (max_p, max_d, max_q))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from effcast.operators import forecasting as fc
 from effcast.operators import search
 from effcast.operators.learners import arima_forecast, fit_arma, fit_linear_mae
+from effcast.operators.sequence import fit_sequence_model
 from effcast.plans import forecasting
 
 
@@ -120,6 +121,9 @@ def test_forecasting_jobs_run_on_trace(spark, data_root, scratch):
     assert set(mh.horizon) == {3, 6, 12}
     seq = forecasting.fit_sequence(spark, root, out=f"{scratch}/seq").toPandas()
     assert len(seq) > 0 and (seq.offset == 0).all()
+    losses = spark.read.parquet(f"{scratch}/seq/validation_loss").toPandas().sort_values("epoch")
+    assert losses.epoch.tolist() == list(range(9)) and losses.validation_mse.min() < losses.validation_mse.iloc[0]
+    assert spark.read.parquet(f"{scratch}/seq/models").count() == 1
 
 
 def test_search_halves_candidates_and_beats_the_previous_value(spark):
@@ -135,3 +139,40 @@ def test_search_halves_candidates_and_beats_the_previous_value(spark):
         assert best.validation_loss == trials.validation_loss.min() and trials.test_loss.notna().sum() == 1
         test = rows[(rows.job_id == job) & (rows.split == "test")]
         assert best.test_loss < np.mean((test.label - test.features.str[0]) ** 2)
+
+
+def sequence_rows(spark, noise):
+    # made-up AR(2) series cut into windows of eight values; the second feature never changes
+    rng = np.random.default_rng(6)
+    y = [0.5, 0.5]
+    for _ in range(1500):
+        y.append(0.5 + 0.3 * (y[-1] - 0.5) + 0.5 * (y[-2] - 0.5) + rng.normal(scale=noise))
+    part = lambda t: "train" if t < 900 else "validation" if t < 1200 else "test"
+    return spark.createDataFrame([(part(t), [*y[t - 8:t - 1], 7.0, y[t - 1]], y[t]) for t in range(8, len(y))],
+                                 "split string, features array<double>, label double")
+
+
+def test_sequence_forecaster_beats_the_last_value(spark):
+    rows = sequence_rows(spark, noise=0.1)
+    model = fit_sequence_model(rows, last=8)
+    test = rows.where("split = 'test'").withColumn("yhat", model.predict("features")).toPandas()
+    error = lambda guess: np.mean((test.label - guess) ** 2)
+    ideal = 0.1 + 0.3 * test.features.str[8] + 0.5 * test.features.str[6]  # the rule that made the series
+    assert error(test.yhat) < 1.05 * error(ideal) < 0.8 * error(test.features.str[8])
+    assert model.weights[[6, 7, 8]] == pytest.approx([0.5, 0.0, 0.3], abs=0.1)
+    assert len(model.losses) == 9 and min(model.losses) < 0.8 * model.losses[0]
+
+
+def test_sequence_forecaster_without_signal_or_training_windows(spark):
+    flat = fit_sequence_model(sequence_rows(spark, noise=0.0), last=8)
+    out = sequence_rows(spark, noise=0.0).select(flat.predict("features").alias("yhat")).toPandas()
+    assert np.allclose(out.yhat, 0.5)
+    assert fit_sequence_model(sequence_rows(spark, noise=0.1).where("split <> 'train'"), last=8) is None
+
+
+def test_arima_orders_stay_within_the_given_limits():
+    rng = np.random.default_rng(3)
+    y = np.cumsum(rng.normal(size=400))
+    assert arima_forecast(y, 3, (0, 0, 0))[1] == (0, 0, 0)
+    p, d, q = arima_forecast(y, 3, (1, 1, 0))[1]
+    assert p <= 1 and d == 1 and q == 0
