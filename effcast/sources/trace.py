@@ -30,9 +30,11 @@ def layout_schema(layout: list[Field]) -> T.StructType:
 
 def read_shards(spark: SparkSession, paths: list[str], layout: list[Field], fmt: str = "parquet") -> DataFrame:
     """Read shards with the catalog's columns, in catalog order, with fixed types."""
-    if fmt == "csv":
-        return spark.read.schema(layout_schema(layout)).option("header", "false").csv(paths)
-    df = spark.read.parquet(*paths)
+    if fmt == "csv":  # flags are written as 0 and 1, which only a cast understands
+        text = [T.StructField(f.name, T.StringType() if TYPES[f.name] == T.BooleanType() else TYPES[f.name]) for f in layout]
+        df = spark.read.schema(T.StructType(text)).option("header", "false").csv(paths)
+    else:
+        df = spark.read.parquet(*paths)
     return df.select(*[F.col(f.name).cast(TYPES[f.name]).alias(f.name) for f in layout])
 
 
@@ -98,8 +100,9 @@ def clustered(df: DataFrame, *prefix: str) -> DataFrame:
     return df.repartitionByRange("job_id", "end_time").sortWithinPartitions(*prefix, "job_id", "end_time")
 
 
-def input_files(spark: SparkSession, path: str) -> list[str]:
-    return list(spark.read.parquet(path).inputFiles())
+def input_files(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str]:
+    """The shards under a folder, or the file itself."""
+    return list((spark.read.text if fmt == "csv" else spark.read.parquet)(path).inputFiles())
 
 
 def ingest_task_usage(spark: SparkSession, source: str, catalog: DataFrame, out: str,
@@ -113,8 +116,7 @@ def ingest_task_usage(spark: SparkSession, source: str, catalog: DataFrame, out:
     quarantine)`` over all ranges.
     """
     layout = usage_layout(catalog)
-    files = input_files(spark, source) if fmt == "parquet" else [source]
-    ranges = staged.shard_ranges(files, shards_per_range)
+    ranges = staged.shard_ranges(input_files(spark, source, fmt), shards_per_range)
     attempts = []
     for paths in ranges:
         def write(target, paths=paths):
@@ -152,7 +154,7 @@ def validated_usage(usage: DataFrame, catalog: DataFrame) -> tuple[DataFrame, Da
 
 
 def extract_job_usage(spark: SparkSession, source: str, catalog: DataFrame, job_ids: list[int], out: str,
-                      shards_per_range: int | None = None) -> DataFrame:
+                      shards_per_range: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Every usage row of the chosen jobs, written as one output folder per job.
 
     Shard ranges are extracted (a pushed-down ``job_id IN`` filter) into
@@ -163,11 +165,11 @@ def extract_job_usage(spark: SparkSession, source: str, catalog: DataFrame, job_
     """
     layout = usage_layout(catalog)
     ids = sorted({int(j) for j in job_ids})
-    ranges = staged.shard_ranges(input_files(spark, source), shards_per_range)
+    ranges = staged.shard_ranges(input_files(spark, source, fmt), shards_per_range)
     attempts = []
     for paths in ranges:
         def write(target, paths=paths):
-            rows = read_shards(spark, paths, layout).where(F.col("job_id").isin(ids))
+            rows = read_shards(spark, paths, layout, fmt).where(F.col("job_id").isin(ids))
             clustered(rows).write.parquet(target)
 
         attempts.append(staged.run_stage(spark, f"{out}/{staged.stage_name('range', paths, ids)}", write))

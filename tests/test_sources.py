@@ -12,7 +12,7 @@ from effcast.sources import catalog as cat
 from effcast.sources import extracts, staged
 from effcast.sources import trace
 from effcast.sources import trials as tsrc
-from effcast.sources.tables import read_table, task_usage
+from effcast.sources.tables import read_table, task_events, task_usage
 from tests.helpers import assert_frames_match
 
 
@@ -69,13 +69,29 @@ def test_ingest_resumes_after_a_stop(spark, odd, sharded, scratch, stops_after,
     assert len(q) == 3 and (q.reason == "end_time before start_time").all()
 
 
-def test_ingest_reads_headerless_csv_shards(spark, odd, scratch):
-    catalog = read_table(spark, odd, "trace_schema")
-    src = task_usage(spark, odd).limit(200)
-    src.write.option("header", False).csv(f"{scratch}/csv")
-    table, _ = trace.ingest_task_usage(spark, f"{scratch}/csv", catalog, f"{scratch}/out", fmt="csv")
-    assert table.columns == USAGE_COLUMNS
-    assert table.count() + 0 <= 200 and table.count() >= 197
+def test_headerless_csv_shards_equal_parquet_and_resume(spark, odd, sharded, scratch, stops_after, monkeypatch):
+    catalog, raw = read_table(spark, odd, "trace_schema"), f"{scratch}/csv"
+    spark.read.parquet(sharded).select(*USAGE_COLUMNS).repartition(6).write.csv(raw, compression="gzip")
+    stops_after(2)
+    with pytest.raises(KeyboardInterrupt):
+        trace.ingest_task_usage(spark, raw, catalog, f"{scratch}/out", 2, "csv")
+    monkeypatch.undo()
+    table, failing = trace.ingest_task_usage(spark, raw, catalog, f"{scratch}/out", 2, "csv")
+    assert len(staged.children(spark, f"{scratch}/out")) == 3
+    expected, expected_failing = trace.ingest_task_usage(spark, sharded, catalog, f"{scratch}/parquet")
+    assert_frames_match(_rows(table), _rows(expected))
+    assert failing.count() == expected_failing.count()
+    job = table.first().job_id
+    got = trace.extract_job_usage(spark, raw, catalog, [job], f"{scratch}/job", 4, "csv")
+    assert_frames_match(_rows(got), _rows(task_usage(spark, odd).where(F.col("job_id") == job)))
+
+
+def test_csv_events_write_flags_as_digits(spark, odd, scratch):
+    layout = trace.event_layout(read_table(spark, odd, "trace_schema"))
+    events = task_events(spark, odd).select(*[f.name for f in layout])
+    flag = "different_machines_restriction"
+    events.withColumn(flag, F.col(flag).cast("int")).write.csv(f"{scratch}/events", compression="gzip")
+    assert_frames_match(_rows(trace.read_shards(spark, [f"{scratch}/events"], layout, "csv")), _rows(events))
 
 
 def test_catalog_names_and_unknown_table(spark, odd):
