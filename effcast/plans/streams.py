@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effcast.columns import FULL_SET
@@ -35,19 +35,24 @@ def stream_enrich_usage(spark: SparkSession, root: str, out: str | None = None,
 
 
 def default_fleet_model(models: DataFrame):
-    """The fleet one-step model on the full set with the smallest id."""
-    return (models.where(F.col("job_id").isNull() & (F.col("kind") == "one_step") & (F.col("feature_set") == "full"))
-            .orderBy("model_id").first())
+    """The usable fleet one-step model on the full set with the smallest id."""
+    fleet = F.col("job_id").isNull() & (F.col("kind") == "one_step") & (F.col("feature_set") == "full")
+    return models.where(fleet & usable()).orderBy("model_id").first()
+
+
+def usable() -> Column:
+    """Whether a model has one weight per feature and reads the latest interval alone."""
+    return (F.size("feature_names") == F.size("weights")) & F.forall("feature_names", lambda n: F.endswith(n, F.lit("_lag1")))
 
 
 def stream_model(models: DataFrame, model_id: str | None):
-    row = default_fleet_model(models) if model_id is None else models.where(F.col("model_id") == model_id).first()
+    """Intercept and weight per column of the chosen model, or of the default one; unusable models are an error."""
+    row = (default_fleet_model(models) if model_id is None
+           else models.where((F.col("model_id") == model_id) & usable()).first())
     if row is None:
-        raise ValueError("no model to score the stream with")
-    weights = {}
-    for name, wt in zip(row.feature_names, row.weights):
-        weights[name.rsplit("_lag", 1)[0]] = weights.get(name.rsplit("_lag", 1)[0], 0.0) + float(wt)
-    return float(row.intercept), weights
+        raise ValueError(f"no model to score the stream with (asked for: {model_id or 'any fleet model'}); it needs "
+                         "one weight per feature, and features of the latest interval only")
+    return float(row.intercept), {n.removesuffix("_lag1"): float(w) for n, w in zip(row.feature_names, row.weights)}
 
 
 def score_usage_stream(spark: SparkSession, root: str, model_id: str | None = None, out: str | None = None,

@@ -80,3 +80,15 @@ def test_score_stream_equals_batch_scoring(spark, odd, shards, scratch):
                                  FULL_SET, with_count=False)
     expected = ss.forecast_intervals(batch_means, stats, FULL_SET, intercept, weights).toPandas()
     assert_frames_match(got[["job_id", "end_time", "yhat"]], expected)
+
+
+def test_stream_refuses_models_it_cannot_apply(spark):
+    rows = [("a", None, ["x_lag1", "y_lag1"], [1.0]), ("b", None, ["x_lag1", "x_lag2"], [1.0, 2.0]),
+            ("c", None, ["x_lag1", "y_lag1"], [3.0, 4.0]), ("d", 7, ["x_lag1"], [5.0])]
+    models = spark.createDataFrame(rows, "model_id string, job_id long, feature_names array<string>, weights array<double>")
+    models = models.selectExpr("*", "0.5D AS intercept", "'one_step' AS kind", "'full' AS feature_set")
+    assert streams.stream_model(models, None) == (0.5, {"x": 3.0, "y": 4.0})
+    assert streams.stream_model(models, "d") == (0.5, {"x": 5.0})
+    for name in ("a", "b", "missing"):
+        with pytest.raises(ValueError):
+            streams.stream_model(models, name)
