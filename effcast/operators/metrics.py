@@ -89,13 +89,27 @@ def forecast_scores(forecasts: DataFrame) -> DataFrame:
     return score_forecasts(evaluated_rows(forecasts))
 
 
-def block_loss(forecasts: DataFrame, size: int = 32) -> DataFrame:
-    """Mean absolute error per consecutive block of ``size`` evaluated rows."""
-    ev = evaluated_rows(forecasts).withColumn("block", F.floor(F.col("position") / size).cast("int"))
-    return ev.groupBy(*GROUP, "block").agg(
+#: What a block's loss averages, from the error ``e``.
+LOSSES = {"absolute": lambda e: F.abs(e), "squared": lambda e: e * e}
+
+
+def block_loss(forecasts: DataFrame, size: int = 32, loss: str = "absolute", over_horizons: bool = False) -> DataFrame:
+    """Mean loss (``absolute`` or ``squared`` error) per consecutive block of ``size`` evaluated rows.
+
+    With ``over_horizons``, the losses of all horizons forecast at one time
+    are summed first, and blocks are runs of ``size`` such times per model and job.
+    """
+    rows = evaluated_rows(forecasts).withColumn("e", LOSSES[loss](F.col("e")))
+    group = GROUP
+    if over_horizons:
+        group = [c for c in GROUP if c != "horizon"]
+        in_time = Window.partitionBy(*group).orderBy("end_time")
+        rows = (rows.groupBy(*group, "end_time").agg(F.sum("e").alias("e"))
+                .withColumn("position", F.row_number().over(in_time) - 1))
+    return rows.groupBy(*group, F.floor(F.col("position") / size).cast("int").alias("block")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("end_time").alias("first_end_time"),
-        F.avg(F.abs("e")).alias("loss"),
+        F.avg("e").alias("loss"),
     )
 
 

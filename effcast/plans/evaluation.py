@@ -67,8 +67,8 @@ def naive_baseline(spark, root):
     return scores(spark, root).select(*KEYS, "naive_rmse", "naive_nrmse")
 
 
-def block_loss(spark, root, size: int = 32):
-    return m.block_loss(forecasts(spark, root), size)
+def block_loss(spark, root, size: int = 32, loss: str = "absolute", over_horizons: bool = False):
+    return m.block_loss(forecasts(spark, root), size, loss, over_horizons)
 
 
 def forecast_series(spark, root):

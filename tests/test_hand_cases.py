@@ -191,3 +191,27 @@ def test_request_drift_follows_the_latest_update(spark):
     three = got[3]
     assert (three.cpu_request, three.n_updates, three.final_cpu_request, three.final_memory_request) == (0.2, 3, 0.4, 0.1)
     assert math.isclose(three.max_cpu_change, 0.2) and math.isclose(three.max_memory_change, 0.1)
+
+
+def test_block_losses_on_two_horizons(spark):
+    from effcast.operators.metrics import block_loss
+
+    rows = [("m", 1, t, h, float(t), float(t + error)) for t, errors in enumerate([(1, -2), (3, 0), (0, 4)])
+            for h, error in enumerate(errors)]
+    forecasts = spark.createDataFrame(rows, "model_id string, job_id long, end_time long, horizon int, y double, yhat double")
+    plain = {(r.horizon, r.block): r.loss for r in block_loss(forecasts, 2).collect()}
+    assert plain == {(0, 0): 2, (0, 1): 0, (1, 0): 1, (1, 1): 4}
+    squared = {(r.horizon, r.block): r.loss for r in block_loss(forecasts, 1, "squared").collect()}
+    assert squared == {(0, 0): 1, (0, 1): 9, (0, 2): 0, (1, 0): 4, (1, 1): 0, (1, 2): 16}
+    summed = block_loss(forecasts, 2, over_horizons=True).collect()
+    assert sorted((r.block, r.n, r.first_end_time, r.loss) for r in summed) == [(0, 2, 0, 3), (1, 1, 2, 4)]
+
+
+def test_sequence_series_scales_with_the_range_of_task_rows(spark):
+    from effcast.plans.examples import sequence_series
+    from effcast.sources.feature_sets import FeatureSet
+
+    rows = [(1, 10, 0.0, 5.0), (1, 10, 4.0, 5.0), (1, 20, 8.0, 5.0), (1, 20, None, 99.0), (2, 10, 3.0, None)]
+    usage = spark.createDataFrame(rows, "job_id long, end_time long, cpu_rate double, efficiency double")
+    out = sequence_series(usage, FeatureSet("small", "end_time", ("cpu_rate",), "efficiency")).collect()
+    assert sorted(tuple(r) for r in out) == [(1, 10, 0.25, 0.0), (1, 20, 1.0, 0.0)]
