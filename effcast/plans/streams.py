@@ -20,14 +20,14 @@ def _source(root: str) -> str:
 
 
 def stream_interval_efficiency(spark: SparkSession, root: str, out: str | None = None,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int = 100) -> DataFrame:
     target = out or work_dir(spark, "stream_interval_efficiency")
     return us.interval_efficiency(spark, _source(root), first_request(task_events(spark, root)), target,
                                   files_per_batch)
 
 
 def stream_enrich_usage(spark: SparkSession, root: str, out: str | None = None,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = 100) -> DataFrame:
     target = out or work_dir(spark, "stream_enrich_usage")
     table, _ = us.enrich_stream(spark, _source(root), first_request(task_events(spark, root)),
                                 read_table(spark, root, "trace_schema"), target, files_per_batch)
@@ -56,7 +56,7 @@ def stream_model(models: DataFrame, model_id: str | None):
 
 
 def score_usage_stream(spark: SparkSession, root: str, model_id: str | None = None, out: str | None = None,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int = 100) -> DataFrame:
     """Next-interval Efficiency forecasts from a stream of usage files and a stored model."""
     intercept, weights = stream_model(read_table(spark, root, "linear_models"), model_id)
     stats = ss.job_statistics(aggregate_mean(enriched(spark, root), FULL_SET, with_count=False), FULL_SET)

@@ -22,6 +22,8 @@ from effcast.sources.catalog import Field, check_layout, table_layout
 
 TYPES = dict(USAGE_FIELDS) | dict(EVENT_FIELDS)
 VALID_EVENT_TYPES = list(range(0, 9))
+#: A day in the trace's microseconds.
+DAY = 86_400_000_000
 
 
 def layout_schema(layout: list[Field]) -> T.StructType:
@@ -196,6 +198,14 @@ def read_partitioned_by_job(spark: SparkSession, path: str, columns: list[str])
     return df.select(*[F.col(c).cast("bigint").alias(c) if c == "job_id" else F.col(c) for c in columns])
 
 
+def by_job_and_day(df: DataFrame) -> DataFrame:
+    """Bring a job's rows of one day into one task, so a write per job makes few files and a busy job spreads.
+
+    Unlike a range partitioning it needs no sample, so the rows are computed once.
+    """
+    return df.repartition("job_id", F.floor(F.col("end_time") / DAY))
+
+
 def write_partitioned_by_job(df: DataFrame, path: str) -> None:
-    """Write one folder per job, files clustered by end time within a job."""
-    clustered(df).write.partitionBy("job_id").parquet(path)
+    """Write one folder per job, each file sorted by end time."""
+    by_job_and_day(df).sortWithinPartitions("job_id", "end_time").write.partitionBy("job_id").parquet(path)

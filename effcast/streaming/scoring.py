@@ -46,7 +46,7 @@ def forecast_intervals(means: DataFrame, stats: DataFrame, cols: list[str], inte
 
 
 def score_stream(spark: SparkSession, source: str, requests: DataFrame, stats: DataFrame, cols: list[str],
-                 intercept: float, weights: dict[str, float], out: str, files_per_batch: int = 1) -> DataFrame:
+                 intercept: float, weights: dict[str, float], out: str, files_per_batch: int = 100) -> DataFrame:
     """Run the stream to the end of its input and return the latest forecast per interval."""
     stats = stats.cache()
     running = partial_aggregates(enrich(usage_stream(spark, source, files_per_batch), requests.cache()), cols)

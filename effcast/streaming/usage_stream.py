@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from effcast.columns import ENRICHED_COLUMNS, USAGE_COLUMNS, USAGE_SCHEMA
 from effcast.operators.efficiency import enrich
 from effcast.sources import staged
-from effcast.sources.trace import usage_problems, usage_layout
+from effcast.sources.trace import by_job_and_day, usage_layout, usage_problems
 
 
-def usage_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def usage_stream(spark: SparkSession, source: str, files_per_batch: int = 100) -> DataFrame:
     """Usage files as a stream, oldest file first, ``files_per_batch`` per micro-batch.
 
     ``source`` is a folder of files, or a single file (then its folder is
@@ -75,7 +75,7 @@ def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame,
 
 
 def stream_partials(spark: SparkSession, source: str, requests: DataFrame, cols: list[str], out: str,
-                    files_per_batch: int = 1,
+                    files_per_batch: int = 100,
                     after: Callable[[DataFrame, int], None] | None = None) -> list[str]:
     """Append each batch's partial aggregates to ``out/partials`` exactly once."""
     reqs = requests.cache()
@@ -92,7 +92,7 @@ def stream_partials(spark: SparkSession, source: str, requests: DataFrame, cols:
 
 
 def interval_efficiency(spark: SparkSession, source: str, requests: DataFrame, out: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = 100) -> DataFrame:
     """Per job and exact end time: rows received and mean Efficiency, kept current by the stream."""
     stages = stream_partials(spark, source, requests, ["efficiency"], out, files_per_batch)
     if not stages:
@@ -103,20 +103,19 @@ def interval_efficiency(spark: SparkSession, source: str, requests: DataFrame, o
 
 
 def enrich_stream(spark: SparkSession, source: str, requests: DataFrame, catalog: DataFrame, out: str,
-                  files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Append validated, enriched rows to a table partitioned by job, exactly once.
+                  files_per_batch: int = 100) -> tuple[DataFrame, DataFrame]:
+    """Append every arriving row, enriched, to a table partitioned by job, exactly once.
 
-    Two file-sink queries share the source: valid rows enriched into
-    ``out/enriched`` (partitioned by ``job_id``) and invalid rows with a
-    reason into ``out/quarantine``.  Spark's file sink commits each batch
+    Two file-sink queries share the source: all rows enriched into
+    ``out/enriched`` (partitioned by ``job_id``) and, as in the batch job, a
+    copy of each row that fails a check with a reason into ``out/quarantine``.  Spark's file sink commits each batch
     once in its metadata log, and readers see only committed files.
     """
     layout = usage_layout(catalog)
     reqs = requests.cache()
-    checked = usage_stream(spark, source, files_per_batch).withColumn("reason", usage_problems(layout))
-    valid = enrich(checked.where(F.col("reason").isNull()).drop("reason"), reqs)
-    bad = checked.where(F.col("reason").isNotNull())
-    for df, name, parts in ((valid, "enriched", ["job_id"]), (bad, "quarantine", [])):
+    arriving = usage_stream(spark, source, files_per_batch)
+    failing = arriving.withColumn("reason", usage_problems(layout)).where(F.col("reason").isNotNull())
+    for df, name, parts in ((by_job_and_day(enrich(arriving, reqs)), "enriched", ["job_id"]), (failing, "quarantine", [])):
         w = df.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint_{name}")
         if parts:
             w = w.partitionBy(*parts)
