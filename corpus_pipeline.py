@@ -16,8 +16,9 @@ SHARDS = 24
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop short, repetitive and incompressible documents."""
-    return quality.keep_good(docs)
+    """Drop short, repetitive and incompressible documents, by the limits of those labelled good."""
+    limits = quality.learn_limits(docs, read_table(spark, root, "labels"))
+    return quality.keep_good(docs, limits=limits)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

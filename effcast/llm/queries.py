@@ -24,8 +24,10 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Counts, compression ratios and verdict of every document."""
-    judged = quality.judge(read_table(spark, root, "documents"))
+    """Counts, compression ratios and verdict of every document, by the limits of those labelled good."""
+    docs = read_table(spark, root, "documents")
+    limits = quality.learn_limits(docs, read_table(spark, root, "labels"))
+    judged = quality.judge(docs, limits=limits)
     return judged.select("doc_id", "quality.*")
 
 

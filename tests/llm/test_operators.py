@@ -1,5 +1,6 @@
 """Each training-data operator against a plain version on small rows made up for the test."""
 
+import base64
 import random
 import re
 from collections import Counter
@@ -52,6 +53,28 @@ def test_encoded_text_leaves_the_band():
     assert quality.compression(b"ab " * 3000)[2] == 2
 
 
+@pytest.mark.parametrize("size", [600, 3_000, 12_000, 80_000])
+def test_encoded_and_monotonous_texts_are_rejected(spark, size):
+    # base64 of random bytes and a text of few words, both made up for the test
+    rnd = random.Random(size)
+    encoded = base64.b64encode(rnd.randbytes(size)).decode()
+    lines = "\n".join(encoded[i:i + 12] for i in range(0, len(encoded), 12))
+    few = " ".join(rnd.choices(["lorem", "ipsum", "dolor", "sit", "amet", "elit", "sed", "quis", "nunc", "erat", "odio", "urna"], k=size // 5))
+    rows = quality.judge(spark.createDataFrame([(lines,), (few[:900],)], "text string")).select("quality.*").collect()
+    assert [(r.base_failed, r.kept) for r in rows] == [(False, False)] * 2
+
+
+def test_limits_of_good_texts_keep_others_that_are_good(spark, data_root):
+    root = f"{data_root}/sf0.1"
+    docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
+    held_out = F.col("doc_id") % 2 == 1
+    limits = quality.learn_limits(docs.where(~held_out), labels)
+    rows = (quality.judge(docs.where(held_out), into="q", limits=limits).where("not q.base_failed").join(labels, "doc_id")
+            .select("quality", "q.kept", (F.octet_length("text") > 4096).alias("long")).collect())
+    good, bad = [r.kept for r in rows if r.quality == 1], [r.kept for r in rows if r.quality == 0 and r.long]
+    assert sum(good) >= 0.995 * len(good) > 0 and sum(bad) <= 0.2 * len(bad)
+
+
 def test_near_duplicates_equal_pairwise_comparison(docs, nothing):
     rows = simhash.near_duplicates(docs).collect()
     prints = [int(r.fingerprint, 16) for r in rows]
