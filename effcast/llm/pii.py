@@ -3,9 +3,10 @@
 Four kinds have a strict form: e-mail and IP addresses, card and phone
 numbers.  These seeds teach lexical patterns: the word in front of a seed
 ("phone:", "card") is a pattern for its kind.  Patterns and the values they
-introduce form a graph.  In each round a pattern's confidence is the score of
-its values over all uses of its word in the same texts, and a looser value
-scores by the patterns that introduce it.  Values of loose form behind
+introduce form a graph.  In each round a pattern's confidence is the sum of
+scores over all places where it introduces a value, divided by all uses of its
+word in the same texts, and a looser value scores by the patterns that
+introduce it.  Equal texts count once.  Values of loose form behind
 patterns of high confidence count as identifiers too.
 """
 
@@ -89,7 +90,11 @@ def strict(text: str) -> list[tuple[int, int, int]]:
 
 
 def find(text: str | None) -> dict:
-    """Strict identifiers of a text, and all values that follow a word, with that word."""
+    """Strict identifiers of a text, and all values that follow a word, with that word.
+
+    The first value of a kind behind a word carries how often the text uses
+    that word, later ones carry 0, so that a sum counts every use once.
+    """
     text = text or ""
     base = strict(text)
     values = [(kind, a, b, True) for kind, a, b in base]
@@ -105,13 +110,14 @@ def find(text: str | None) -> dict:
             free = not before or ends[before - 1] <= m.start()
             if free and (name != "phone" or 7 <= len(digits(m.group())) <= 15):
                 values.append((kind, *m.span(), False))
-    uses, cues = None, []
+    uses, cues, counted = None, [], set()
     for kind, start, end, known in values:
         if cue := CUE.search(text[max(0, start - CUE_REACH):start]):
             uses = uses or Counter(map(str.lower, WORD.findall(text)))
             word = cue.group(1).lower()
             cues.append({"kind": kind, "start": start, "end": end, "cue": word, "value": text[start:end],
-                         "uses": max(1, uses[word]), "known": known})
+                         "uses": 0 if (kind, word) in counted else max(1, uses[word]), "known": known})
+            counted.add((kind, word))
     return {"base": [dict(zip(("kind", "start", "end"), span)) for span in base], "cues": cues}
 
 
@@ -128,12 +134,17 @@ def masks(text: str | None) -> list[dict]:
 
 def patterns(cues: DataFrame, rounds: int = ROUNDS, confidence: float = CONFIDENCE,
              support: int = SUPPORT) -> DataFrame:
-    """Pairs of ``kind`` and ``cue`` that introduce identifiers, learnt from all cues found."""
-    edges = settle(cues.groupBy("kind", "cue", "value").agg(F.sum("uses").alias("uses"), F.max("known").alias("known")))
+    """Pairs of ``kind`` and ``cue`` that introduce identifiers, learnt from all cues found.
+
+    ``text_hash`` tells which cues stand in equal texts.
+    """
+    once = cues.select("text_hash", "kind", "start", "cue", "value", "uses", "known").distinct()
+    edges = settle(once.groupBy("kind", "cue", "value").agg(
+        F.count("*").alias("places"), F.sum("uses").alias("uses"), F.max("known").alias("known")))
     scored = edges.withColumn("score", F.col("known").cast("double"))
     for _ in range(rounds):
         strong = scored.groupBy("kind", "cue").agg(
-            (F.sum("score") / F.sum("uses")).alias("confidence"), F.sum((F.col("score") >= 0.5).cast("int")).alias("support"))
+            (F.sum(F.col("score") * F.col("places")) / F.sum("uses")).alias("confidence"), F.sum((F.col("score") >= 0.5).cast("int")).alias("support"))
         strong = settle(strong.where((F.col("confidence") >= confidence) & (F.col("support") >= support)))
         miss = F.log(1 - F.least(F.col("confidence"), F.lit(0.999)))
         led = edges.join(strong, ["kind", "cue"]).groupBy("kind", "value").agg((1 - F.exp(F.sum(miss))).alias("led"))
@@ -149,10 +160,11 @@ def identifiers(docs: DataFrame, keep: list[str], text: str = "text", **limits)
     characters, end exclusive, and are sorted.  Added spans never overlap those
     of strict form.  Null and empty texts have none; repeated rows stay.
     """
-    row, found = unused_name(docs, "row"), unused_name(docs, "found")
-    marked = settle(docs.select(*keep, value_function(find, FOUND)(text).alias(found))
+    row, found, same = (unused_name(docs, name) for name in ("row", "found", "text_hash"))
+    marked = settle(docs.select(*keep, value_function(find, FOUND)(text).alias(found), F.xxhash64(text).alias(same))
                     .withColumn(row, F.monotonically_increasing_id()))
-    cues = marked.select(F.col(row).alias("row"), F.explode(F.col(found)["cues"]).alias("c")).select("row", "c.*")
+    cues = marked.select(F.col(row).alias("row"), F.col(same).alias("text_hash"),
+                         F.explode(F.col(found)["cues"]).alias("c")).select("row", "text_hash", "c.*")
     learnt = patterns(cues, **limits)
     more = (cues.where("not known").join(learnt, ["kind", "cue"], "left_semi").groupBy("row")
             .agg(F.collect_set(F.struct("kind", "start", "end")).alias("more")))

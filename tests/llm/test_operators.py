@@ -172,6 +172,16 @@ def test_patterns_reveal_identifiers_of_looser_form(spark):
     assert len(found[0].base) == len(found[0].spans) == 1
 
 
+def test_patterns_survive_lists_and_copies(spark):
+    # numbers made up for the test
+    listed = [(i, f"phone: +1 (555) 555-{1000 + i} or phone: +1 (555) 556-{1000 + i}") for i in range(12)]
+    copied = [(20 + i, f"mobile: +1 (555) 557-{1000 + i % 12}") for i in range(60)]
+    rare = [(200 + i, f"page +1 (555) 558-{1000 + i} of this page") for i in range(12)]
+    loose = [(90, "phone: 555-123-4567"), (91, "mobile: 555-123-4568"), (92, "page 555-123-4569")]
+    found = pii.identifiers(spark.createDataFrame(listed + copied + rare + loose, "id int, text string"), ["id"])
+    assert {r.id: len(r.spans) for r in found.where("id between 90 and 92").collect()} == {90: 1, 91: 1, 92: 0}
+
+
 def test_addresses_are_found_from_left_to_right():
     text = "a@b.com_x@d.e @x.y a@b é@b.c q.w@x-y.z.. 1.2.3.4 1.2.3.400"
     assert [text[a:b] for kind, a, b in pii.strict(text)] == ["a@b.com", "_x@d.e", "q.w@x-y.z", "1.2.3.4"]
