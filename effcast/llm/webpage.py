@@ -5,13 +5,14 @@ negative, and one linear scan finds the contiguous run with the highest sum:
 long text with few tags.  The weights come from labelled pages, those whose own
 markup names the article: what mostly stands inside it scores high, what mostly
 stands outside scores low.  Within the run, menus, notices, adverts, forms,
-comments and the like are left out.
+comments and the like are left out, unless one of them wraps the page's text.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -34,6 +35,11 @@ ASIDE = frozenset("nav header footer aside form menu button select textarea dial
 ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie
 cookies consent disclaimer disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted
 related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Those that never wrap the article, however much text they have.
+APART = frozenset("""hidden nav navbar navigation menu breadcrumb breadcrumbs pagination select textarea button comment comments disqus replies
+related cookie cookies consent""".split())
+#: First words of names that tell what else the page has ("has-sidebar"), not what the element is.
+LAYOUT = frozenset("has with without no".split())
 ATTRIBUTE = re.compile(r"(?:^|[\s\"'])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|[\s\"'])hidden(?=$|[\s=/])|display\s*:\s*none", re.I)
 #: Elements that name the article of a labelled page.
@@ -51,19 +57,23 @@ def holder(tag: str, attributes: str) -> str | None:
     if HIDDEN.search(attributes):
         return "hidden"
     for match in ATTRIBUTE.finditer(attributes):
-        for name in re.split(r"[\s_-]+", next(filter(None, match.groups()), "").lower()):
-            if name in ASIDE_NAMES:
-                return name
+        for name in next(filter(None, match.groups()), "").lower().split():
+            parts = re.split("[_-]+", name)
+            if parts[0] not in LAYOUT and (found := next(filter(ASIDE_NAMES.__contains__, parts), None)):
+                return found
     return None
 
 
-def parse(html: str):
-    """Yield ``(tag, text, holder, inside)`` from left to right.
+def parse(html: str, holders: list[tuple[int, str | None]]):
+    """Yield ``(tag, text, held, inside)`` from left to right.
 
     For a tag, ``text`` is None; for text, ``tag`` is the nearest open block.
+    ``held`` is the place in ``holders`` of the nearest open element that marks
+    what isn't the article; each is added there with the place of the one
+    around it and its own name.  The first entry stands for the page.
     ``inside`` says whether an element names this part the article.
     """
-    open_tags: list[tuple[str, str | None, bool, str]] = [("", None, False, "")]
+    open_tags: list[tuple[str, int, bool, str]] = [("", 0, False, "")]
     at, length = 0, len(html)
     while at < length:
         mark = MARKUP.search(html, at)
@@ -92,12 +102,45 @@ def parse(html: str):
             depth = max(i for i, entry in enumerate(open_tags) if entry[0] == "p")
             del open_tags[depth:]
             _, aside, inside, block = open_tags[-1]
-        own = aside or holder(tag, mark.group(3) or "")
+        own = aside
+        if name := holder(tag, mark.group(3) or ""):
+            own = len(holders)
+            holders.append((aside, name))
         yield tag, None, own, inside
         if tag not in EMPTY:
             open_tags.append((tag, own, inside or tag in ARTICLE, tag if tag in BLOCKS else block))
 
 
+def page_parts(html: str) -> list[tuple[str, str | None, str | None, bool]]:
+    """The parts of a page, each with the name of what holds it apart from the article, if anything does.
+
+    An element that has over half of the page's words, or its ``main``
+    element, wraps the article whatever its name is, so it holds nothing apart.
+    """
+    holders: list[tuple[int, str | None]] = [(0, None)]
+    parts = list(parse(html, holders))
+    if len(holders) == 1:
+        return [(tag, text, None, inside) for tag, text, _, inside in parts]
+    apart = [False]
+    for around, name in holders[1:]:
+        apart.append(apart[around] or name in APART)
+    words, has_main = [0] * len(holders), [False] * len(holders)
+    for tag, text, held, _ in parts:
+        if text is None:
+            has_main[held] |= tag == "main"
+        elif not apart[held]:
+            words[held] += len(text.split())
+    for place in range(len(holders) - 1, 0, -1):
+        around = holders[place][0]
+        words[around] += words[place]
+        has_main[around] |= has_main[place]
+    names: list[str | None] = [None]
+    for place, (around, name) in enumerate(holders[1:], 1):
+        wraps = 2 * words[place] > words[0] or has_main[place] and name != "hidden"
+        names.append(names[around] or (None if wraps else name))
+    return [(tag, text, names[held], inside) for tag, text, held, inside in parts]
+
+
 def feature(tag: str, text: str | None, aside: str | None) -> str:
     """What a word or tag is scored by: its element, and what holds it apart from the article."""
     return f"{'word' if text is not None else 'tag'} {aside or ''} {tag if tag in BLOCKS or tag in EMPTY else 'other'}"
@@ -107,7 +150,7 @@ def tally(html: str | None) -> list[dict]:
     """Counts of each feature inside and outside the article of a labelled page; nothing for other pages."""
     counts: dict[str, list[int]] = {}
     labelled = False
-    for tag, text, aside, inside in parse(html or ""):
+    for tag, text, aside, inside in page_parts(html or ""):
         n = 1 if text is None else len(text.split())
         if n:
             counts.setdefault(feature(tag, text, aside), [0, 0])[not inside] += n
@@ -130,7 +173,7 @@ def learn_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The blocks of the article, one per line; empty if the page has none."""
-    parts = list(parse(html or ""))
+    parts = page_parts(html or "")
     best, total, start, region = 0.0, 0.0, 0, (0, 0)
     for i, (tag, text, aside, _) in enumerate(parts):
         if aside is not None:

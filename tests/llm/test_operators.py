@@ -217,6 +217,18 @@ def test_main_text_of_a_page_without_article_element(spark):
     assert found == {1: "Title\nSome & more text\nand a list\none", 2: "", 3: "", 4: "", 5: "plain text"}
 
 
+@pytest.mark.parametrize("wrapper", ["<form id=main-form>", "<div class='content has-sidebar'>", "<div class=widget>", "<div class=header><main>"])
+def test_an_element_around_the_page_keeps_its_article(wrapper):
+    page = (f"<body>{wrapper}<nav>Home</nav><h1>Title</h1><p>The article has a few words.</p>"
+            f"<div class=sidebar>Other news</div><div class=comments><p>{'So true! ' * 50}</p></div>")
+    assert webpage.main_text(page, {}) == "Title\nThe article has a few words."
+
+
+def test_long_comments_and_notices_are_no_article():
+    page = f"<h1>Title</h1><p>Some words</p><div class=comments>{'So true! ' * 50}</div><div id=cookie-bar>{'We store ' * 50}</div>"
+    assert webpage.main_text(page, {}) == "Title\nSome words"
+
+
 def test_toxicity_finds_held_out_texts(spark, data_root):
     root = f"{data_root}/sf0.1"  # the smaller tables have some 40 toxic labels, too few for rare stems
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
