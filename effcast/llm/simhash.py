@@ -107,6 +107,17 @@ def classes(prints: DataFrame, distance: int) -> DataFrame:
     return components(links(prints.select("f"), distance)).select(F.col("node").alias("f"), "root")
 
 
+def signed_texts(docs: DataFrame, doc_id: str, text: str, shingle: int) -> DataFrame:
+    """Columns ``id``, ``text_hash`` and fingerprint ``f`` of every document."""
+    sign = value_function(lambda value: fingerprint(value, shingle), "long")
+    return settle(docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), sign(text).alias("f")))
+
+
+def with_root(prints: DataFrame, distance: int) -> DataFrame:
+    """Distinct fingerprints with the root of their component, themselves if nothing is near."""
+    return prints.join(classes(prints, distance), "f", "left").withColumn("root", F.coalesce("root", "f"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
                     distance: int = 2) -> DataFrame:
     """One row per document: its id, ``fingerprint``, ``component_id`` and ``text_hash``.
@@ -118,11 +129,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     of its ids are null.  Repeated rows stay.  ``text_hash`` tells texts with
     one id apart.
     """
-    sign = value_function(lambda value: fingerprint(value, shingle), "long")
-    marked = settle(docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), sign(text).alias("f")))
-    prints = settle(marked.groupBy("f").agg(F.min("id").alias("first_id")))
-    rooted = prints.join(classes(prints, distance), "f", "left").select(
-        "f", "first_id", F.coalesce("root", "f").alias("root"))
+    marked = signed_texts(docs, doc_id, text, shingle)
+    rooted = with_root(settle(marked.groupBy("f").agg(F.min("id").alias("first_id"))), distance)
     named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
     return marked.join(named.select("f", "component_id"), "f").select(
         F.col("id").alias(doc_id), hexadecimal(F.col("f")).alias("fingerprint"), "component_id", "text_hash")
@@ -136,15 +144,17 @@ def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingl
              distance: int = 2) -> DataFrame:
     """One whole document of every group of near duplicates, with its own columns.
 
-    The document named by ``component_id`` stays.  Where several rows have
-    that id, the one with the smallest text hash stays, and one of equal rows.
+    The document with the smallest id stays, one without an id only if the
+    whole group has none.  Where several rows of a group have that id, the one
+    with the smallest text hash stays, and one of equal rows.  Groups are told
+    apart by their fingerprints, so missing or shared ids never merge them.
     """
-    found = near_duplicates(docs, doc_id, text, shingle, distance)
-    chosen = found.groupBy("component_id").agg(F.min_by("text_hash", F.struct(
-        F.col(doc_id).isNull(), F.col(doc_id), F.col("text_hash"))).alias("text_hash"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")).alias("first")
+    prints = settle(signed_texts(docs, doc_id, text, shingle).groupBy("f").agg(first))
+    chosen = with_root(prints, distance).groupBy("root").agg(F.min("first").alias("first")).select("first.id", "first.text_hash")
     mark, rank = unused_name(docs, "text_hash"), unused_name(docs, "copy")
     marked = docs.withColumn(mark, F.xxhash64(text))
-    same = marked[doc_id].eqNullSafe(chosen["component_id"]) & (marked[mark] == chosen["text_hash"])
+    same = marked[doc_id].eqNullSafe(chosen["id"]) & (marked[mark] == chosen["text_hash"])
     copies = Window.partitionBy(doc_id, mark).orderBy(F.lit(1))
     return (marked.join(chosen, same, "left_semi").withColumn(rank, F.row_number().over(copies))
             .where(F.col(rank) == 1).drop(mark, rank))

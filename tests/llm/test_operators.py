@@ -89,6 +89,15 @@ def test_near_duplicates_equal_pairwise_comparison(docs, nothing):
     assert simhash.keep_one(nothing).count() == 0
 
 
+def test_missing_and_shared_ids_do_not_merge_groups(spark):
+    rnd = random.Random(4)
+    texts = [" ".join("".join(rnd.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(8)]
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:]] + [(None, texts[0]), (7, texts[4]), (9, texts[1])]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert {r.doc_id for r in kept if r.text == texts[1]} == {9}
+
+
 def test_fingerprint_is_a_majority_of_shingle_hashes():
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in ("a b é", "b é c")]
     assert simhash.fingerprint("A b  é\nC") & (2 ** 64 - 1) == hashes[0] & hashes[1]
