@@ -25,6 +25,8 @@ MARKUP = re.compile(
     r"<!--(?:.*?-->|.*)|<[!?][^>]*+>?|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+')*+|[^<>]*+)/?(?:>|\Z)", re.S)
 #: Elements whose content is no text of the page.
 SILENT = frozenset("script style template noscript svg math iframe object canvas head title".split())
+#: Those of them that have no content if their tag ends in a slash.
+DRAWN = frozenset(("svg", "math"))
 #: Elements that start and end a block.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre search section summary table tbody tfoot thead tr ul""".split())
@@ -88,7 +90,7 @@ def parse(html: str, holders: list[tuple[int, str | None]]):
         if not tag:
             continue
         if tag in SILENT and not mark.group(1):
-            if tag != "head":
+            if tag != "head" and not (tag in DRAWN and mark.group().endswith("/>")):
                 end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
                 at = end.end() if end else length
             continue

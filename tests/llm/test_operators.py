@@ -238,6 +238,11 @@ def test_long_comments_and_notices_are_no_article():
     assert webpage.main_text(page, {}) == "Title\nSome words"
 
 
+def test_text_after_an_empty_drawing_stays():
+    page = "<p>One <svg class='icon' /> two <svg><text>no</text></svg>three</p><math/><p>four</p>"
+    assert webpage.main_text(page, {}) == "One two three\nfour"
+
+
 def test_toxicity_finds_held_out_texts(spark, data_root):
     root = f"{data_root}/sf0.1"  # the smaller tables have some 40 toxic labels, too few for rare stems
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
