@@ -6,13 +6,17 @@ Every function takes the session and a folder of Parquet tables.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effcast.llm import decontaminate, mixing, pii, quality, sharding, simhash, substrings, tokens, toxicity, webpage
+from effcast.llm import (alignment, decontaminate, mixing, negatives, pii, quality, records, sharding, simhash, substrings,
+                         tokens, toxicity, webpage)
 from effcast.llm.components import settle
+from effcast.llm.encode import token_serializer
 from effcast.llm.text import value_function
+from effcast.session import work_dir
 from effcast.sources.tables import read_table
 
 SHARDS = 24
@@ -106,3 +110,51 @@ def token_counts(spark: SparkSession, root: str, vocabulary: str | None = None)
     masks = value_function(pii.masks, "array<struct<start: int, end: int, text: string>>")
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return tokens.recount(docs, masks("text"), ranks).select("doc_id", "tokens.*")
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """Contents of a tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes()
+
+
+def token_records(spark: SparkSession, root: str, folder: str | None = None, out: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the record files written.
+
+    Each document ends with id 2.  Files and index go to ``out``.
+    """
+    out = out or work_dir(spark, "token_records")
+    serializer = token_serializer(tokenizer_file("byte_bpe_50k.json", folder), end=2)
+    records.write(read_table(spark, root, "documents"), "doc_id", "text", serializer, out)
+    ids = lambda size: F.floor(F.col(size) / 4).cast("long")  # an id takes four bytes
+    return records.read(spark, out).select("doc_id", ids("before").alias("start"), ids("length").alias("n_tokens"),
+                                           F.crc32("data").alias("ids_crc32"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Three hard negatives for each of the five positives of every fiftieth vector.
+
+    Every seventh vector is given the next label first, so that labels and
+    neighbourhoods disagree in places, as noisy labels do.
+    """
+    vectors, vec_id = read_table(spark, root, "embeddings"), F.col("vec_id")
+    label = F.when(vec_id % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine(vectors.withColumn("label", label), vec_id % 50 == 0)
+
+
+def token_alignment(spark: SparkSession, root: str, folder: str | None = None, out: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual their links are in the corpus.
+
+    Per document: tokens of either side, groups, links, links whose partner is
+    the commonest of their first id, the documents that share each link, added
+    up, and a digest of the groups.  The alignment itself is written to ``out``.
+    """
+    out = out or work_dir(spark, "token_alignment")
+    aligned = alignment.align(F.col("text"), tokenizer_file("byte_bpe_50k.json", folder),
+                              tokenizer_file("piece_bpe_32k.model", folder))
+    groups = F.col("aligned.groups")
+    read_table(spark, root, "documents").select("doc_id", aligned.alias("aligned")).select(
+        "doc_id", "aligned.*", F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256")).drop(
+        "groups").write.parquet(out)
+    counts = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
+    return alignment.link_counts(spark.read.parquet(out), counts).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
