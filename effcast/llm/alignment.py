@@ -27,9 +27,9 @@ from effcast.llm.components import settle
 from effcast.llm.encode import ByteLevelEncoder, PieceEncoder
 
 #: Characters of text that are aligned at once; they make a block.
-BLOCK = 4_000_000
-#: An id pair is the first id times this, plus the second.
-SIDE = 1 << 31
+BLOCK = 1_000_000
+#: An id pair is the first id times this, plus the second; it takes so many bits.
+SIDE, PAIR_BITS = 1 << 20, 40
 ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, groups string, block long, pairs array<bigint>, "
            "times array<bigint>")
 
@@ -51,7 +51,8 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Places of all overlapping tokens, in order; frames have ``start``, ``doc`` and their own place."""
     covering = pd.concat([pd.merge_asof(a, b, on="start", by="doc")[["a", "b"]],
                           pd.merge_asof(b, a, on="start", by="doc")[["a", "b"]]]).to_numpy(dtype=np.int64)
-    return np.divmod(np.unique(covering[:, 0] * len(b) + covering[:, 1]), len(b))
+    places = np.sort(covering[:, 0] * len(b) + covering[:, 1], kind="stable")
+    return np.divmod(places[np.diff(places, prepend=-1) > 0], len(b))
 
 
 class Side:
@@ -81,9 +82,9 @@ def tokens(ids: list[np.ndarray], side: Side, name: str) -> tuple[np.ndarray, pd
 def align_block(texts: list[str], one: Side, two: Side) -> dict[str, list]:
     """Groups and links of each text, as columns of ``ALIGNED``."""
     ids_a, ids_b = one.encode([" " + text for text in texts]), two.encode(texts)
-    for n, text in enumerate(texts):
+    for n, text in enumerate(texts):  # what byte-level tokens spell can only differ in length
         spelled = b" " + text.encode()
-        if not text or not one.spells(ids_a[n], spelled) or not two.spells(ids_b[n], spelled):
+        if not text or one.sizes[ids_a[n]].sum() != len(spelled) or not two.spells(ids_b[n], spelled):
             ids_a[n] = ids_b[n] = np.empty(0, dtype=np.int64)
     (a, frame_a, ends_a), (b, frame_b, ends_b) = tokens(ids_a, one, "a"), tokens(ids_b, two, "b")
     at_a, at_b = overlaps(frame_a, frame_b) if len(a) else (a, b)
@@ -99,11 +100,9 @@ def align_block(texts: list[str], one: Side, two: Side) -> dict[str, list]:
     place = np.arange(len(of)) - np.repeat(np.cumsum(links) - links, links)
     from_a, from_b = first_a[of] + place // size_b[of], first_b[of] + place % size_b[of]
     doc_a = frame_a["doc"].to_numpy()
-    pairs, doc = a[from_a] * SIDE + b[from_b], doc_a[from_a]
-    order = np.lexsort((pairs, doc))
-    pairs, doc = pairs[order], doc[order]
-    new = np.flatnonzero(np.diff(pairs, prepend=-1) | np.diff(doc, prepend=-1))
-    times, pairs, doc = np.diff(new, append=len(pairs)), pairs[new], doc[new]
+    linked = np.sort((doc_a[from_a] << PAIR_BITS) + a[from_a] * SIDE + b[from_b])
+    new = np.flatnonzero(np.diff(linked, prepend=-1))
+    times, pairs, doc = np.diff(new, append=len(linked)), linked[new] & ((1 << PAIR_BITS) - 1), linked[new] >> PAIR_BITS
 
     last_a, last_b = np.diff(group_a, append=-1) != 0, np.diff(group_b, append=-1) != 0
     text_of = np.empty(len(a) + len(b), dtype=np.int64)

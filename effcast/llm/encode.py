@@ -9,8 +9,9 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, compress
 
+import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -18,35 +19,67 @@ from tokenizers import Tokenizer
 #: white space.  Other white space than ASCII's is split elsewhere, so texts with it are encoded whole.
 PIECE = re.compile(r"\s*[^\s!-/:-@\[-`{-~]+|\s*[!-/:-@\[-`{-~]\S*|\s+")
 OTHER_SPACE = re.compile(r"[^\S \t\n\r\f\v]")
-#: Distinct pieces that a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Pieces that start with a space, but for the first, and end before one.
+WORD = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?|\s+")
+#: Distinct pieces that a task remembers before it starts afresh, the longest that it keeps, and new ones encoded together.
+REMEMBERED, LONGEST, TOGETHER = 300_000, 64, 50
 
 
-class ByteLevelEncoder:
-    """Ids of a byte-level BPE tokenizer, as little-endian unsigned 32-bit integers.
-
-    A piece that returns is encoded once.  ``plain`` takes the names of special
-    tokens inside texts for ordinary text.
-    """
+class Remembering:
+    """Encodes texts cut into pieces; a piece that returns is encoded once."""
 
-    def __init__(self, model: bytes, plain: bool = False):
-        self.tokenizer = Tokenizer.from_buffer(model)
-        self.tokenizer.encode_special_tokens = plain
+    def __init__(self):
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [[text] if OTHER_SPACE.search(text) else PIECE.findall(text) for text in texts]
+    def encode_pieces(self, pieces: list[list[str]]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = list(set(chain.from_iterable(pieces)) - self.known.keys())
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((piece, array("I", ids.ids).tobytes()) for piece, ids in zip(new, found))
+        self.known.update(zip(new, self.encode_new(new)))
         encoded = [b"".join(map(self.known.__getitem__, own)) for own in pieces]
         for piece in new:
-            if len(piece) > 64:  # long pieces hardly return
+            if len(piece) > LONGEST:  # long pieces hardly return
                 del self.known[piece]
         return encoded
 
+
+class ByteLevelEncoder(Remembering):
+    """Ids of a byte-level BPE tokenizer, as little-endian unsigned 32-bit integers.
+
+    ``plain`` takes the names of special tokens inside texts for ordinary text.
+    """
+
+    def __init__(self, model: bytes, plain: bool = False):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_buffer(model)
+        self.tokenizer.encode_special_tokens = plain
+        self.sizes = np.array([len(token) for token in self.token_bytes()])
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return self.encode_pieces([[text] if OTHER_SPACE.search(text) else PIECE.findall(text) for text in texts])
+
+    def encode_new(self, pieces: list[str]) -> list[bytes]:
+        words = [piece[:1].isspace() and not piece[-1].isspace() and not OTHER_SPACE.search(piece) for piece in pieces]
+        others = iter(map(self._ids, self._encodings([piece for piece, word in zip(pieces, words) if not word])))
+        found = iter(self._encode_words(list(compress(pieces, words))))
+        return [next(found if word else others) for word in words]
+
+    def _encodings(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+    @staticmethod
+    def _ids(encoding) -> bytes:
+        return array("I", encoding.ids).tobytes()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode many pieces that start with white space and end without it as one text, and cut that where they end."""
+        joined = ["".join(words[i:i + TOGETHER]) for i in range(0, len(words), TOGETHER)]
+        ids = b"".join(map(self._ids, self._encodings(joined)))
+        token_ends = np.cumsum(self.sizes[np.frombuffer(ids, dtype=np.uint32)])
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        cuts = [0, *(4 * np.searchsorted(token_ends, word_ends) + 4).tolist()]
+        return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
+
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id stands for."""
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -56,17 +89,24 @@ class ByteLevelEncoder:
         for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
             if all(char in byte_of for char in token):
                 out[number] = bytes(byte_of[char] for char in token)
+        for number, token in self.tokenizer.get_added_tokens_decoder().items():
+            out[number] = token.content.encode()
         return out
 
 
-class PieceEncoder:
-    """Ids of a sentence-piece tokenizer, which puts a space before each text."""
+class PieceEncoder(Remembering):
+    """Ids of a sentence-piece tokenizer that puts a space before each text and merges no letters with a space after them."""
 
     def __init__(self, model: bytes):
+        super().__init__()
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in self.processor.encode(texts, num_threads=1)]
+        words = map(WORD.findall, texts)
+        return self.encode_pieces([own[:1] + [word[1:] for word in own[1:]] for own in words])
+
+    def encode_new(self, pieces: list[str]) -> list[bytes]:
+        return [array("I", ids).tobytes() for ids in self.processor.encode(pieces, num_threads=1)]
 
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id stands for: ``<0xHH>`` is one byte, U+2581 a space; control tokens have none."""
@@ -76,12 +116,23 @@ class PieceEncoder:
                 else pieces.id_to_piece(i).replace("▁", " ").encode() for i in range(pieces.get_piece_size())]
 
 
-def token_serializer(model: bytes, end: int) -> Callable[[], Callable[[list], list[bytes]]]:
-    """Serializer of texts, null ones as empty, to the ids of a byte-level BPE tokenizer and an ``end`` id."""
+def token_serializer(model: bytes, end: int, kind: str = "<u4") -> Callable[[], Callable[[list], list[bytes]]]:
+    """Serializer of texts, null ones as empty, to the ids of a byte-level BPE tokenizer and an ``end`` id.
+
+    ``kind`` is the type of a written id; two bytes hold vocabularies of up to 65,536 tokens.
+    """
     closing = array("I", [end]).tobytes()
 
     def start():
         encoder = ByteLevelEncoder(model)
-        return lambda texts: [ids + closing for ids in encoder.encode([text or "" for text in texts])]
+        if len(encoder.sizes) > np.iinfo(kind).max + 1:
+            raise ValueError(f"ids of {len(encoder.sizes)} tokens don't fit {kind}")
+        written = lambda ids: np.frombuffer(ids + closing, dtype=np.uint32).astype(kind).tobytes()
+        return lambda texts: [written(ids) for ids in encoder.encode([text or "" for text in texts])]
 
     return start
+
+
+def widened(data: bytes) -> bytes:
+    """Ids written with two bytes each, with four."""
+    return np.frombuffer(data, dtype="<u2").astype("<u4").tobytes()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from effcast.llm import (alignment, decontaminate, mixing, negatives, pii, quality, records, sharding, simhash, substrings,
                          tokens, toxicity, webpage)
 from effcast.llm.components import settle
-from effcast.llm.encode import token_serializer
+from effcast.llm.encode import token_serializer, widened
 from effcast.llm.text import value_function
 from effcast.session import work_dir
 from effcast.sources.tables import read_table
@@ -123,10 +123,10 @@ def token_records(spark: SparkSession, root: str, folder: str | None = None, out
     Each document ends with id 2.  Files and index go to ``out``.
     """
     out = out or work_dir(spark, "token_records")
-    serializer = token_serializer(tokenizer_file("byte_bpe_50k.json", folder), end=2)
+    serializer = token_serializer(tokenizer_file("byte_bpe_50k.json", folder), end=2, kind="<u2")
     records.write(read_table(spark, root, "documents"), "doc_id", "text", serializer, out)
-    ids = lambda size: F.floor(F.col(size) / 4).cast("long")  # an id takes four bytes
-    return records.read(spark, out).select("doc_id", ids("before").alias("start"), ids("length").alias("n_tokens"),
+    ids = lambda size: F.floor(F.col(size) / 2).cast("long")  # an id takes two bytes
+    return records.read(spark, out, widened).select("doc_id", ids("before").alias("start"), ids("length").alias("n_tokens"),
                                            F.crc32("data").alias("ids_crc32"))
 
 

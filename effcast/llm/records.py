@@ -138,10 +138,11 @@ def write(docs: DataFrame, key: str, value: str, serializer: Callable[[], Callab
     return docs.sparkSession.read.parquet(f"{out}/index")
 
 
-def fetch(index: DataFrame, out: str, into: str = "data") -> DataFrame:
+def fetch(index: DataFrame, out: str, decode: Callable[[bytes], bytes] = bytes, into: str = "data") -> DataFrame:
     """Add the data of each record that ``index`` lists, in the order of its rows.
 
-    Records next to each other are read together.  Checksums are verified.
+    Records next to each other are read together.  Checksums are verified, then
+    ``decode`` is applied to the data.
     """
     kept = index.schema.names
 
@@ -163,7 +164,7 @@ def fetch(index: DataFrame, out: str, into: str = "data") -> DataFrame:
                 opened.seek(int(offsets[start]))
                 pieces = unframed(opened.read(int(end - offsets[start])), lengths[start:stop], checksums)
                 columns = [batch[name].slice(start, stop - start) for name in kept]
-                yield pa.record_batch([*columns, pa.array(pieces, pa.binary())], names=[*kept, into])
+                yield pa.record_batch([*columns, pa.array(map(decode, pieces), pa.binary())], names=[*kept, into])
                 start = stop
         if opened:
             opened.close()
@@ -171,11 +172,11 @@ def fetch(index: DataFrame, out: str, into: str = "data") -> DataFrame:
     return index.mapInArrow(records, T.StructType([*index.schema.fields, T.StructField(into, T.BinaryType())]))
 
 
-def read(spark: SparkSession, out: str) -> DataFrame:
+def read(spark: SparkSession, out: str, decode: Callable[[bytes], bytes] = bytes) -> DataFrame:
     """All records that ``write`` left in ``out``, file by file: the index and a column ``data``."""
     index = spark.read.parquet(f"{out}/index")
     files = index.agg(F.count_distinct("part")).first()[0] or 1
-    return fetch(index.repartitionByRange(files, "part", "record").sortWithinPartitions("part", "record"), out)
+    return fetch(index.repartitionByRange(files, "part", "record").sortWithinPartitions("part", "record"), out, decode)
 
 
 def shuffled(spark: SparkSession, out: str, seed: int, tasks: int) -> DataFrame:

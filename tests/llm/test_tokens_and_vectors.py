@@ -29,11 +29,17 @@ def byte_level():
     return encode.ByteLevelEncoder(BYTE_LEVEL)
 
 
+@pytest.fixture(scope="module")
+def sentence_piece():
+    return encode.PieceEncoder(PIECES)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.sampled_from(" \t\n\r\x1c  aZé1½'!.,<|>_²日\U0001f642s") | st.characters(codec="utf-8"), max_size=40))
-def test_texts_encoded_by_piece_equal_texts_encoded_whole(byte_level, text):
-    whole = byte_level.tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(byte_level.encode([text])[0], np.uint32).tolist() == whole
+def test_texts_encoded_by_piece_equal_texts_encoded_whole(byte_level, sentence_piece, text):
+    ids = lambda encoder: np.frombuffer(encoder.encode([text])[0], np.uint32).tolist()
+    assert ids(byte_level) == byte_level.tokenizer.encode(text, add_special_tokens=False).ids
+    assert ids(sentence_piece) == sentence_piece.processor.encode(text)
 
 
 def plain_crc32c(data: bytes) -> int:
