@@ -52,6 +52,20 @@ EVENT_FIELDS = [
 EVENT_COLUMNS = [name for name, _ in EVENT_FIELDS]
 EVENT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in EVENT_FIELDS])
 
+# Job events table, fields 1-8 of the trace's shard layout.
+JOB_EVENT_FIELDS = [
+    ("time", T.LongType()),
+    ("missing_info", T.IntegerType()),
+    ("job_id", T.LongType()),
+    ("event_type", T.IntegerType()),
+    ("user", T.StringType()),
+    ("scheduling_class", T.IntegerType()),
+    ("job_name", T.StringType()),
+    ("logical_job_name", T.StringType()),
+]
+JOB_EVENT_COLUMNS = [name for name, _ in JOB_EVENT_FIELDS]
+JOB_EVENT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in JOB_EVENT_FIELDS])
+
 KEY_COLUMNS = ["start_time", "end_time", "job_id", "task_index", "machine_id"]
 REQUEST_COLUMNS = ["cpu_request", "memory_request", "disk_space_request"]
 RATIO_COLUMNS = ["cpu_ratio_usage", "memory_ratio_usage", "disk_ratio_usage"]

@@ -21,8 +21,8 @@ from effcast.session import checkpoint_root
 
 
 def rank_within(df: DataFrame, group: list[str], order: list[Column], rank: str = "rank",
-                size: str | None = None) -> DataFrame:
-    """Add ``rank`` (1, 2, ... within ``group`` under ``order``) and optionally the group's ``size``.
+                size: str | None = None, kind: str = "int") -> DataFrame:
+    """Add ``rank`` (1, 2, ... within ``group`` under ``order``, of type ``kind``) and optionally the group's ``size``.
 
     ``order`` must order a group's rows totally (end it with a unique key),
     which makes the ranks independent of how rows arrive.  Null group values
@@ -46,7 +46,23 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column], rank: str
     cond = [numbered["_task"] == slices["_t"]] + [numbered[g].eqNullSafe(slices[n]) for g, n in zip(group, names)]
     joined = numbered.join(broadcast_if_small(slices), cond)
     out = [numbered[c] for c in df.columns]
-    out.append((numbered["_pos"] - slices["_first"] + slices["_before"] + 1).cast("int").alias(rank))
+    out.append((numbered["_pos"] - slices["_first"] + slices["_before"] + 1).cast(kind).alias(rank))
     if size:
         out.append(slices["_size"].alias(size))
     return joined.select(*out)
+
+
+def exact_quantile(df: DataFrame, group: list[str], value: str, q: float, into: str) -> DataFrame:
+    """One row per group with values: their exact quantile ``q``, interpolated between neighbours; nulls are skipped.
+
+    Spark's ``percentile`` keeps every distinct value of a group in one task's
+    memory.  Here a group's values are ranked over many tasks, and only the one
+    or two rows next to the wanted rank are picked.
+    """
+    ranked = rank_within(df.where(F.col(value).isNotNull()).select(*group, value), group, [F.col(value).asc()],
+                         "_rank", "_size", "long")
+    place = (F.col("_size") - 1) * F.lit(float(q)) + 1
+    near = ranked.where((F.col("_rank") == F.floor(place)) | (F.col("_rank") == F.ceil(place)))
+    low, high = F.min(value), F.max(value)
+    share = F.max(place - F.floor(place))
+    return near.groupBy(*group).agg((low + (high - low) * share).alias(into))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effcast.columns import EVENT_COLUMNS, USAGE_COLUMNS
+from effcast.columns import EVENT_COLUMNS, JOB_EVENT_COLUMNS, USAGE_COLUMNS
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -18,3 +18,7 @@ def task_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def task_events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "task_events").select(*EVENT_COLUMNS)
+
+
+def job_events(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "job_events").select(*JOB_EVENT_COLUMNS)

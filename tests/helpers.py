@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["task_usage", "task_events", "trace_schema", "feature_sets", "trial_params", "trial_progress",
+TABLES = ["task_usage", "task_events", "job_events", "trace_schema", "feature_sets", "trial_params", "trial_progress",
           "trial_test_losses", "batch_losses", "forecasts", "linear_models"]
 
 
