@@ -56,6 +56,25 @@ def filled_lags(series: DataFrame, cols: list[str], lookback: int, into: str) ->
     return packed.withColumn(into, F.flatten(F.array(*[at(k) for k in range(lookback, 0, -1)]))).drop("__now", "__mean")
 
 
+def latest_lags(series: DataFrame, cols: list[str], lookback: int, into: str) -> DataFrame:
+    """Per job, the inputs of the step after its last one, as ``filled_lags`` gives them for recorded steps."""
+    missing = F.array(*[F.lit(None).cast("double")] * len(cols))
+    so_far = step_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    back = F.row_number().over(job_window().orderBy(F.desc(ORDER)))
+    recent = series.select("job_id", back.alias("back"), F.struct(
+        F.array(*[F.col(c).cast("double") for c in cols]).alias("now"),
+        F.array(*[F.avg(c).over(so_far) for c in cols]).alias("mean")).alias("step")).where(F.col("back") <= lookback + 1)
+    by_age = F.map_from_entries(F.collect_list(F.struct("back", "step"))).alias("steps")
+    step = lambda k: F.try_element_at("steps", F.lit(k))
+
+    def at(k):
+        return F.zip_with(F.coalesce(step(k)["now"], missing), F.coalesce(step(k + 1)["mean"], missing),
+                          lambda value, mean: F.coalesce(value, mean, F.lit(0.0)))
+
+    return recent.groupBy("job_id").agg(by_age).select(
+        "job_id", F.flatten(F.array(*[at(k) for k in range(lookback, 0, -1)])).alias(into))
+
+
 def impute_mean(frame: DataFrame, cols: list[str], label: str | None = None) -> DataFrame:
     """Fill nulls with the column's own per-job mean (taken after shifting), else 0.
 

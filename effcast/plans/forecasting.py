@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effcast.operators import forecasting as fc
 from effcast.operators import search
 from effcast.operators import series as ser
 from effcast.operators import splits as spl
-from effcast.operators.features import lag_name
+from effcast.operators.features import lag_name, latest_lags
+from effcast.operators.joins import broadcast_if_small
+from effcast.operators.ranking import rank_within
 from effcast.operators.sequence import fit_sequence_model
 from effcast.operators.series import step_window
 from effcast.plans.examples import feature_set, multi_horizon_frame, one_step_frame, scaled_series, sequence_series
 from effcast.plans.fleet import enriched
 from effcast.session import checkpoint_root, work_dir
+from effcast.sources.feature_sets import FeatureSet
 from effcast.sources.models import save_models, write_results
 
 
+def known_series(series: DataFrame, fs: FeatureSet) -> tuple[DataFrame, list[str], str]:
+    """The scaled series with ``prev_efficiency``, ``lo`` and ``hi`` in original units, its columns and its target."""
+    known = series.select("*", F.lag(fs.target).over(step_window()).alias("prev_efficiency"),
+                          F.min(fs.target).over(ser.job_window()).alias("lo"),
+                          F.max(fs.target).over(ser.job_window()).alias("hi"))
+    return ser.minmax_scale(known, fs.measures), fs.measures, fs.target
+
+
 def one_step_examples(spark: SparkSession, root: str, n_train: int = 4032, set_name: str = "full") -> DataFrame:
     """One-step examples with the previous original Efficiency and the job's target range."""
     fs = feature_set(spark, root, set_name)
     series = ser.aggregate_mean(enriched(spark, root), fs.measures, with_count=False)
-    known = series.select("*", F.lag(fs.target).over(step_window()).alias("prev_efficiency"),
-                          F.min(fs.target).over(ser.job_window()).alias("lo"),
-                          F.max(fs.target).over(ser.job_window()).alias("hi"))
-    return one_step_frame(ser.minmax_scale(known, fs.measures), fs.measures, fs.target, n_train,
-                          ["prev_efficiency", "lo", "hi"])
+    return one_step_frame(*known_series(series, fs), n_train, ["prev_efficiency", "lo", "hi"])
 
 
 def train_one_step_forecasters(spark: SparkSession, root: str, n_train: int = 4032, epochs: int = 200,
@@ -100,6 +109,94 @@ def fit_multi_horizon(spark: SparkSession, root: str, p: float = 0.7, lookback:
                                    list(horizons), base, names)
 
 
+def multi_horizon_examples(series: DataFrame, fs: FeatureSet, lookback: int, horizons: list[int]) -> DataFrame:
+    """Scaled examples of every job, with its Efficiency one step before (``previous``) and its range ``lo``, ``hi``."""
+    known = series.select("*", F.lag(fs.target).over(step_window()).alias("previous"),
+                          F.min(fs.target).over(ser.job_window()).alias("lo"), F.max(fs.target).over(ser.job_window()).alias("hi"))
+    return multi_horizon_frame(ser.minmax_scale(known, fs.measures), fs.measures, fs.target, lookback, horizons,
+                               ["previous", "lo", "hi"])
+
+
+def width() -> Column:
+    """What a scaled Efficiency counts in original units; 1 for a constant series."""
+    return F.when(F.col("lo") == F.col("hi"), 1.0).otherwise(F.col("hi") - F.col("lo"))
+
+
+def forecast_ahead(spark: SparkSession, root: str, lookback: int = 12, horizons=(3, 6, 12), out: str | None = None) -> DataFrame:
+    """Efficiency of every job after its last interval, forecast from all history so far.
+
+    A regressor per horizon learns from every known label of all jobs.  Jobs of
+    any length are forecast; where no job is long enough to teach a horizon, the
+    last known Efficiency is repeated.  Writes the regressors to ``out/models``
+    and the forecasts to ``out/forecasts``.
+    """
+    fs, horizons = feature_set(spark, root, "full"), list(horizons)
+    base = out or work_dir(spark, "forecast_ahead")
+    series = ser.aggregate_mean(enriched(spark, root), fs.measures, with_count=False).persist(StorageLevel.MEMORY_AND_DISK)
+    examples = multi_horizon_examples(series, fs, lookback, horizons).persist(StorageLevel.MEMORY_AND_DISK)
+    names = [lag_name(c, k) for k in range(lookback, 0, -1) for c in fs.measures]
+    fc.save_regressors(examples, horizons, f"{base}/models", names)
+    examples.unpersist()
+    models, y = fc.load_regressors(spark, f"{base}/models"), F.col(fs.target)
+    jobs = series.groupBy("job_id").agg(
+        F.max("end_time").alias("last_end_time"), F.min(y).alias("lo"), F.max(y).alias("hi"),
+        F.max_by(y, F.when(y.isNotNull(), F.col("end_time"))).alias("latest")).where("lo is not null")
+    inputs = latest_lags(ser.minmax_scale(series, fs.measures), fs.measures, lookback, "features").join(jobs, "job_id")
+    forecasts = reduce(DataFrame.unionByName, [fc.predict(models.get(h), inputs).select(
+        "job_id", F.lit(h).alias("horizon"), "last_end_time",
+        F.coalesce(F.col("yhat") * width() + F.col("lo"), "latest").alias("yhat")) for h in horizons])
+    forecasts.write.parquet(f"{base}/forecasts")
+    series.unpersist()
+    return spark.read.parquet(f"{base}/forecasts")
+
+
+def score_unseen_jobs(spark: SparkSession, root: str, lookback: int = 12, horizons=(3, 6, 12), out: str | None = None) -> DataFrame:
+    """Error of saved regressors on jobs they never learnt from, beside repeating the last Efficiency.
+
+    Jobs are dealt into two halves, longest first in turn, so that each half has
+    as many jobs for every horizon; each is forecast by the regressors of the
+    other.  Writes them to ``out/half=<n>`` and the results to ``out/results``.
+    """
+    fs, horizons = feature_set(spark, root, "full"), list(horizons)
+    base = out or work_dir(spark, "score_unseen_jobs")
+    series = ser.aggregate_mean(enriched(spark, root), fs.measures, with_count=False)
+    examples = multi_horizon_examples(series, fs, lookback, horizons)
+    last = ser.index_steps(series.select("job_id", "end_time", fs.target)).groupBy("job_id").agg(
+        F.max(F.when(F.col(fs.target).isNotNull(), F.col("step"))).alias("last"))
+    turns = rank_within(last, [], [F.col("last").desc_nulls_last(), F.col("job_id")], "turn")
+    halves = turns.select("job_id", (F.col("turn") % 2).alias("half"))
+    dealt = examples.join(broadcast_if_small(halves), "job_id").persist(StorageLevel.MEMORY_AND_DISK)
+    names = [lag_name(c, k) for k in range(lookback, 0, -1) for c in fs.measures]
+    scored = []
+    for half in (0, 1):
+        fc.save_regressors(dealt.where(F.col("half") != half), horizons, f"{base}/half={half}", names)
+        models = fc.load_regressors(spark, f"{base}/half={half}")
+        own = dealt.where(F.col("half") == half)
+        scored += [fc.predict(models.get(h), fc.known_label(own, i)).withColumn("horizon", F.lit(h)) for i, h in enumerate(horizons)]
+    error = (F.col("yhat") - F.col("label")) * width()
+    naive = F.col("previous") - F.col("label") * width() - F.col("lo")
+    results = reduce(DataFrame.unionByName, scored).groupBy("job_id", "horizon").agg(
+        F.count("*").alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"), F.sqrt(F.avg(naive * naive)).alias("naive_rmse"))
+    results.write.parquet(f"{base}/results")
+    dealt.unpersist()
+    return spark.read.parquet(f"{base}/results")
+
+
+def compare_aggregations(spark: SparkSession, root: str, p: float = 0.7, epochs: int = 200, seed: int = 0,
+                         out: str | None = None) -> DataFrame:
+    """The one-step experiment on each job's mean, 0.95-quantile and maximum series; writes ``out/results``."""
+    fs = feature_set(spark, root, "full")
+    base = out or work_dir(spark, "compare_aggregations")
+    usage, fitted = enriched(spark, root), []
+    for how in ser.AGGREGATIONS:
+        frame = one_step_frame(*known_series(ser.aggregate(usage, how, fs.measures), fs), 0, ["prev_efficiency", "lo", "hi"])
+        split = spl.split_by_fraction(frame.withColumn("n_steps", F.count(F.lit(1)).over(ser.job_window())), p)
+        scores = fc.train_one_step(split.where("not label_imputed"), epochs, seed).where("n_train > 0")
+        fitted.append(scores.select("job_id", F.lit(how).alias("aggregation"), "n_train", "n_test", "mean_y", "rmse", "naive_rmse"))
+    reduce(DataFrame.unionByName, fitted).write.parquet(f"{base}/results")
+    return spark.read.parquet(f"{base}/results")
+
+
 def fit_sequence(spark: SparkSession, root: str, L: int = 64, P: int = 1, epochs: int = 8,
                  out: str | None = None) -> DataFrame:
     """A linear sequence forecaster over flattened windows, one model per offset.

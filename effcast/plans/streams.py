@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from effcast.columns import FULL_SET
 from effcast.operators.efficiency import first_request
 from effcast.operators.series import aggregate_mean
+from effcast.operators.violations import violations
 from effcast.plans.fleet import enriched
 from effcast.session import work_dir
 from effcast.sources.tables import read_table, task_events
@@ -26,6 +27,17 @@ def stream_interval_efficiency(spark: SparkSession, root: str, out: str | None =
                                   files_per_batch)
 
 
+def track_slo_violations(spark: SparkSession, root: str, objective: float = 0.2, out: str | None = None,
+                         files_per_batch: int = 100) -> DataFrame:
+    """When and for how long each job stayed below its objective, from all usage that has arrived.
+
+    The stream keeps each interval's Efficiency current, however late its rows
+    come; runs are read from those, so none outlives a correction.
+    """
+    current = stream_interval_efficiency(spark, root, out or work_dir(spark, "track_slo_violations"), files_per_batch)
+    return violations(current.withColumnRenamed("mean_efficiency", "efficiency"), objective)
+
+
 def stream_enrich_usage(spark: SparkSession, root: str, out: str | None = None,
                         files_per_batch: int = 100) -> DataFrame:
     target = out or work_dir(spark, "stream_enrich_usage")
