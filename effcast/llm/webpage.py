@@ -22,7 +22,7 @@ from effcast.llm.text import value_function
 
 #: A comment, a declaration or a tag; text lies between them.
 MARKUP = re.compile(
-    r"<!--(?:.*?-->|.*)|<[!?][^>]*+>?|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+')*+|[^<>]*+)/?(?:>|\Z)", re.S)
+    r"<!--(?:.*?-->|.*)|<[!?][^>]*+>?|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^<>]*+)/?(?:>|\Z)", re.S)
 #: Elements whose content is no text of the page.
 SILENT = frozenset("script style template noscript svg math iframe object canvas head title".split())
 #: Those of them that have no content if their tag ends in a slash.
@@ -30,6 +30,8 @@ DRAWN = frozenset(("svg", "math"))
 #: Elements that start and end a block.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre search section summary table tbody tfoot thead tr ul""".split())
+#: Those of them that hold an article, not just a block of it.
+CONTAINERS = frozenset("article center details div fieldset form main section td".split())
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements, and words of class, id and role, that mark what isn't the article.
@@ -40,8 +42,14 @@ related replies search share sharing sidebar signup social sponsor sponsored sub
 #: Those that never wrap the article, however much text they have.
 APART = frozenset("""hidden nav navbar navigation menu breadcrumb breadcrumbs pagination select textarea button comment comments disqus replies
 related cookie cookies consent""".split())
+#: Words that may follow such a name in a longer one ("ad-slot", "footer-links"); others make it something else ("share-price").
+PLACES = frozenset("""area banner bar block body box button buttons col column container content feed form frame group icon icons inner item
+items left link links list main outer panel post posts region right row section slot space strip text thread title top bottom unit widget
+wrap wrapper""".split())
 #: First words of names that tell what else the page has ("has-sidebar"), not what the element is.
 LAYOUT = frozenset("has with without no".split())
+#: Words of a block that can't be a mere link or label.
+SENTENCE = 8
 ATTRIBUTE = re.compile(r"(?:^|[\s\"'])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|[\s\"'])hidden(?=$|[\s=/])|display\s*:\s*none", re.I)
 #: Elements that name the article of a labelled page.
@@ -60,13 +68,15 @@ def holder(tag: str, attributes: str) -> str | None:
         return "hidden"
     for match in ATTRIBUTE.finditer(attributes):
         for name in next(filter(None, match.groups()), "").lower().split():
-            parts = re.split("[_-]+", name)
-            if parts[0] not in LAYOUT and (found := next(filter(ASIDE_NAMES.__contains__, parts), None)):
-                return found
+            first, *rest = re.split("[_-]+", name)
+            if first in ASIDE_NAMES and all(part in PLACES or part in ASIDE_NAMES or any(map(str.isdigit, part)) for part in rest):
+                return first
+            if rest and first not in LAYOUT and rest[-1] in ASIDE_NAMES:
+                return rest[-1]
     return None
 
 
-def parse(html: str, holders: list[tuple[int, str | None]]):
+def parse(html: str, holders: list[tuple[int, str | None]], elements: list[list[int]]):
     """Yield ``(tag, text, held, inside)`` from left to right.
 
     For a tag, ``text`` is None; for text, ``tag`` is the nearest open block.
@@ -74,17 +84,27 @@ def parse(html: str, holders: list[tuple[int, str | None]]):
     what isn't the article; each is added there with the place of the one
     around it and its own name.  The first entry stands for the page.
     ``inside`` says whether an element names this part the article.
+    ``elements`` gets the first part of every element that may hold others, the
+    part after its last one, and the place of the element around it.
     """
-    open_tags: list[tuple[str, int, bool, str]] = [("", 0, False, "")]
-    at, length = 0, len(html)
+    open_tags: list[tuple[str, int, bool, str, int]] = [("", 0, False, "", 0)]
+    elements.append([0, 0, 0])
+    at, length, n = 0, len(html), 0
+
+    def close(depth):
+        for *_, element in open_tags[depth:]:
+            elements[element][1] = n
+        del open_tags[depth:]
+
     while at < length:
         mark = MARKUP.search(html, at)
         upto = mark.start() if mark else length
-        _, aside, inside, block = open_tags[-1]
+        _, aside, inside, block, _ = open_tags[-1]
         if upto > at:
+            n += 1
             yield block, html[at:upto], aside, inside
         if not mark:
-            return
+            break
         at = max(mark.end(), upto + 1)
         tag = (mark.group(2) or "").lower()
         if not tag:
@@ -96,50 +116,66 @@ def parse(html: str, holders: list[tuple[int, str | None]]):
             continue
         if mark.group(1):
             depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
+            n += 1
             if depth:
-                del open_tags[depth:]
+                close(depth)
             yield tag, None, aside, inside
             continue
         if tag == "p" and block == "p":  # a paragraph ends where the next one starts
             depth = max(i for i, entry in enumerate(open_tags) if entry[0] == "p")
-            del open_tags[depth:]
-            _, aside, inside, block = open_tags[-1]
+            close(depth)
+            _, aside, inside, block, _ = open_tags[-1]
         own = aside
         if name := holder(tag, mark.group(3) or ""):
             own = len(holders)
             holders.append((aside, name))
-        yield tag, None, own, inside
         if tag not in EMPTY:
-            open_tags.append((tag, own, inside or tag in ARTICLE, tag if tag in BLOCKS else block))
+            elements.append([n, n, open_tags[-1][4]])
+            open_tags.append((tag, own, inside or tag in ARTICLE, tag if tag in BLOCKS else block, len(elements) - 1))
+        n += 1
+        yield tag, None, own, inside
+    close(0)
 
 
-def page_parts(html: str) -> list[tuple[str, str | None, str | None, bool]]:
+def page_parts(html: str, elements: list[list[int]] | None = None) -> list[tuple[str, str | None, str | None, bool]]:
     """The parts of a page, each with the name of what holds it apart from the article, if anything does.
 
-    An element that has over half of the page's words, or its ``main``
-    element, wraps the article whatever its name is, so it holds nothing apart.
+    An element that holds the article itself wraps it, whatever its name is, and
+    holds nothing apart.  That is one around the ``main`` element or, if no text
+    outside marked elements reads like an article, the one with most words.
     """
     holders: list[tuple[int, str | None]] = [(0, None)]
-    parts = list(parse(html, holders))
+    parts = list(parse(html, holders, [] if elements is None else elements))
     if len(holders) == 1:
         return [(tag, text, None, inside) for tag, text, _, inside in parts]
     apart = [False]
     for around, name in holders[1:]:
         apart.append(apart[around] or name in APART)
-    words, has_main = [0] * len(holders), [False] * len(holders)
+    words, wraps, reads = [0] * len(holders), [False] * len(holders), [False] * len(holders)
     for tag, text, held, _ in parts:
         if text is None:
-            has_main[held] |= tag == "main"
-        elif not apart[held]:
-            words[held] += len(text.split())
+            wraps[held] |= tag == "main"
+        elif not apart[held] and (n := len(text.split())):
+            words[held] += n
+            reads[held] |= n >= SENTENCE or tag == "p"
+    for place in range(len(holders) - 1, 0, -1):
+        around, name = holders[place]
+        wraps[around] |= wraps[place]
+        wraps[place] &= name != "hidden"
+    inner = [[] for _ in holders]
+    for place, (around, _) in enumerate(holders[1:], 1):
+        inner[around].append(place)
+    total = words.copy()
     for place in range(len(holders) - 1, 0, -1):
-        around = holders[place][0]
-        words[around] += words[place]
-        has_main[around] |= has_main[place]
-    names: list[str | None] = [None]
+        total[holders[place][0]] += total[place]
+    here, free = 0, reads[0] or any(reads[place] and wraps[place] for place in range(1, len(holders)))
+    while not free and (largest := max((p for p in inner[here] if not apart[p]), key=total.__getitem__, default=0)):
+        if not total[largest]:
+            break
+        wraps[largest], here, free = True, largest, reads[largest]
+    names: list[str | None] = ["outside" if here else None]  # what the chosen element doesn't have is no article either
     for place, (around, name) in enumerate(holders[1:], 1):
-        wraps = 2 * words[place] > words[0] or has_main[place] and name != "hidden"
-        names.append(names[around] or (None if wraps else name))
+        names.append(None if place == here else names[around] or (None if wraps[place] else name))
     return [(tag, text, names[held], inside) for tag, text, held, inside in parts]
 
 
@@ -173,9 +209,22 @@ def learn_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
     return weights
 
 
+def extended(region: tuple[int, int], elements: list[list[int]], parts: list[tuple]) -> tuple[int, int]:
+    """The parts of the smallest element around a run, or the run itself if only the page's body holds it."""
+    start, end = region
+    around = [(first, last) for first, last, _ in elements[1:]
+              if first < start and end <= last and parts[first][0] in CONTAINERS]
+    return max(around, default=region) if end else region
+
+
 def main_text(html: str | None, weights: dict[str, float]) -> str:
-    """The blocks of the article, one per line; empty if the page has none."""
-    parts = page_parts(html or "")
+    """The blocks of the article, one per line; empty if the page has none.
+
+    The best run is extended to the whole element that holds it, short of the
+    page itself, so tags between parts of an article cost none of them.
+    """
+    elements: list[list[int]] = []
+    parts = page_parts(html or "", elements)
     best, total, start, region = 0.0, 0.0, 0, (0, 0)
     for i, (tag, text, aside, _) in enumerate(parts):
         if aside is not None:
@@ -186,6 +235,7 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
             total, start = 0.0, i + 1
         elif total > best:
             best, region = total, (start, i + 1)
+    region = extended(region, elements, parts)
     blocks: list[list[str]] = [[]]
     for tag, text, aside, _ in parts[slice(*region)]:
         if text is None:
