@@ -8,6 +8,10 @@ scores over all places where it introduces a value, divided by all uses of its
 word in the same texts, and a looser value scores by the patterns that
 introduce it.  Equal texts count once.  Values of loose form behind
 patterns of high confidence count as identifiers too.
+
+Keys and passwords are a fifth kind.  Their seeds are long strings that look
+random, but those alone may be names of files or versions, so only what confident
+patterns introduce counts, and keys in the published formats of large services.
 """
 
 from __future__ import annotations
@@ -22,8 +26,10 @@ from pyspark.sql import functions as F
 from effcast.llm.components import settle
 from effcast.llm.quality import unused_name
 from effcast.llm.text import value_function
+from effcast.operators.joins import broadcast_if_small
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
+SECRET = KINDS.index("secret")
 #: Rounds of scoring, least confidence of a pattern, and least number of distinct values behind it.
 ROUNDS, CONFIDENCE, SUPPORT = 3, 0.8, 10
 
@@ -38,7 +44,14 @@ LOOSE = {
     "ip": re.compile(r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){3,7}"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9]){11,18}(?![0-9])"),
     "phone": re.compile(r"[(0-9][0-9().\x20-]{5,18}[0-9](?![0-9])"),
+    "secret": re.compile(r"(?<![\w+/.-])(?=[A-Za-z_+/-]*[0-9])(?=[0-9_+/-]*[A-Za-z])[\w+/-]{8,128}(?![\w+/-])", re.A),
 }
+#: Published formats of access keys and tokens: AWS, GitHub, Slack, Google, Stripe.
+KEY = re.compile(r"(?<![A-Za-z0-9])(?:A[KS]IA[A-Z2-7][A-Z0-9]{15}|gh[oprsu]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{20,80}"
+                 r"|AIza[\w-]{35}|[rs]k_live_[A-Za-z0-9]{24,64})(?![A-Za-z0-9])", re.A)
+#: Least length of a random-looking string, and how often it changes between letters and digits.
+RANDOM_LENGTH, CHANGES = 16, 5
+CHANGE = re.compile("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")
 AT = re.compile(r"@|[(\[]at[)\]]")
 #: The word in front of a value, with what may stand between them.
 CUE = re.compile(r"([^\W\d_]{2,30})[\s:=#.\"'(]{1,4}$")
@@ -46,7 +59,7 @@ CUE_REACH = 36
 WORD = re.compile(r"[^\W\d_]{2,30}")
 
 SPAN = "struct<kind: int, start: int, end: int>"
-FOUND = (f"base array<{SPAN}>, "
+FOUND = (f"base array<{SPAN}>, keys array<{SPAN}>, "
          "cues array<struct<kind: int, start: int, end: int, cue: string, value: string, uses: int, known: boolean>>")
 
 
@@ -89,8 +102,12 @@ def strict(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def looks_random(value: str) -> bool:
+    return len(value) >= RANDOM_LENGTH and len(CHANGE.findall(value)) >= CHANGES
+
+
 def find(text: str | None) -> dict:
-    """Strict identifiers of a text, and all values that follow a word, with that word.
+    """Strict identifiers of a text, keys of known format, and all values that follow a word, with that word.
 
     The first value of a kind behind a word carries how often the text uses
     that word, later ones carry 0, so that a sum counts every use once.
@@ -109,7 +126,7 @@ def find(text: str | None) -> dict:
             before = bisect_left(starts, m.end())
             free = not before or ends[before - 1] <= m.start()
             if free and (name != "phone" or 7 <= len(digits(m.group())) <= 15):
-                values.append((kind, *m.span(), False))
+                values.append((kind, *m.span(), kind == SECRET and looks_random(m.group())))
     uses, cues, counted = None, [], set()
     for kind, start, end, known in values:
         if cue := CUE.search(text[max(0, start - CUE_REACH):start]):
@@ -118,7 +135,8 @@ def find(text: str | None) -> dict:
             cues.append({"kind": kind, "start": start, "end": end, "cue": word, "value": text[start:end],
                          "uses": 0 if (kind, word) in counted else max(1, uses[word]), "known": known})
             counted.add((kind, word))
-    return {"base": [dict(zip(("kind", "start", "end"), span)) for span in base], "cues": cues}
+    spans = lambda found: [dict(zip(("kind", "start", "end"), span)) for span in found]
+    return {"base": spans(base), "keys": spans((SECRET, *m.span()) for m in KEY.finditer(text)), "cues": cues}
 
 
 def masks(text: str | None) -> list[dict]:
@@ -147,7 +165,7 @@ def patterns(cues: DataFrame, rounds: int = ROUNDS, confidence: float = CONFIDEN
             (F.sum(F.col("score") * F.col("places")) / F.sum("uses")).alias("confidence"), F.sum((F.col("score") >= 0.5).cast("int")).alias("support"))
         strong = settle(strong.where((F.col("confidence") >= confidence) & (F.col("support") >= support)))
         miss = F.log(1 - F.least(F.col("confidence"), F.lit(0.999)))
-        led = edges.join(strong, ["kind", "cue"]).groupBy("kind", "value").agg((1 - F.exp(F.sum(miss))).alias("led"))
+        led = edges.join(broadcast_if_small(strong), ["kind", "cue"]).groupBy("kind", "value").agg((1 - F.exp(F.sum(miss))).alias("led"))
         scored = edges.join(led, ["kind", "value"], "left").withColumn(
             "score", F.when(F.col("known"), 1.0).otherwise(F.coalesce("led", F.lit(0.0))))
     return strong.select("kind", "cue")
@@ -157,8 +175,8 @@ def identifiers(docs: DataFrame, keep: list[str], text: str = "text", **limits)
     """The columns ``keep`` of every row with ``base`` and ``spans``: identifiers of strict form, and all.
 
     Spans have ``kind`` (a place in ``KINDS``), ``start`` and ``end`` in
-    characters, end exclusive, and are sorted.  Added spans never overlap those
-    of strict form.  Null and empty texts have none; repeated rows stay.
+    characters, end exclusive, and are sorted.  Spans that patterns add never
+    overlap those of strict form.  Null and empty texts have none; repeated rows stay.
     """
     row, found, same = (unused_name(docs, name) for name in ("row", "found", "text_hash"))
     marked = settle(docs.select(*keep, value_function(find, FOUND)(text).alias(found), F.xxhash64(text).alias(same))
@@ -166,9 +184,9 @@ def identifiers(docs: DataFrame, keep: list[str], text: str = "text", **limits)
     cues = marked.select(F.col(row).alias("row"), F.col(same).alias("text_hash"),
                          F.explode(F.col(found)["cues"]).alias("c")).select("row", "text_hash", "c.*")
     learnt = patterns(cues, **limits)
-    more = (cues.where("not known").join(learnt, ["kind", "cue"], "left_semi").groupBy("row")
+    more = (cues.where((F.col("kind") == SECRET) | ~F.col("known")).join(learnt, ["kind", "cue"], "left_semi").groupBy("row")
             .agg(F.collect_set(F.struct("kind", "start", "end")).alias("more")))
     joined = marked.join(more, marked[row] == more["row"], "left")
-    base = F.col(found)["base"]
-    spans = F.array_sort(F.concat(base, F.coalesce(more["more"], F.array().cast(f"array<{SPAN}>"))))
+    base, keys = F.col(found)["base"], F.col(found)["keys"]
+    spans = F.array_sort(F.array_union(F.concat(base, keys), F.coalesce(more["more"], F.array().cast(f"array<{SPAN}>"))))
     return joined.select(*(marked[c] for c in keep), base.alias("base"), spans.alias("spans"))

@@ -81,7 +81,7 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     kinds = F.array(*map(F.lit, pii.KINDS))
     listed = lambda spans: F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"]))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
-    return found.select("doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(pii.KINDS)),
+    return found.select("doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(pii.KINDS[:pii.SECRET])),
                         digest(listed(F.col("base"))).alias("base_sha256"),
                         F.concat_ws(",", listed(F.col("spans"))).alias("spans"))
 

@@ -1,6 +1,7 @@
 """Each training-data operator against a plain version on small rows made up for the test."""
 
 import base64
+import hashlib
 import random
 import re
 from collections import Counter
@@ -191,6 +192,18 @@ def test_patterns_survive_lists_and_copies(spark):
     assert {r.id: len(r.spans) for r in found.where("id between 90 and 92").collect()} == {90: 1, 91: 1, 92: 0}
 
 
+def test_secrets_are_learnt_from_random_looking_strings(spark):
+    secret = lambda n, size: hashlib.sha256(str(n).encode()).hexdigest()[:size]  # made up
+    texts = [f'some text token = "{secret(n, 40)}" more' for n in range(12)]
+    texts += ["login token=a1b2c3d4e5 end", "see version 4f5e6d7c8b9a and file build20240101x", "token", "key AKIA" + "Z4" * 8]
+    texts += [f"commit {secret(n, 40)} made a commit, and that commit was fine" for n in range(20, 34)]
+    rows = pii.identifiers(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), ["id"], confidence=0.8).collect()
+    found = {r.id: [texts[r.id][s.start:s.end] for s in r.spans if s.kind == pii.SECRET] for r in rows}
+    assert found == {n: [secret(n, 40)] if n < 12 else ["a1b2c3d4e5"] if n == 12 else ["AKIA" + "Z4" * 8] if n == 15 else []
+                     for n in range(len(texts))}
+    assert not any(r.base for r in rows)
+
+
 def test_addresses_are_found_from_left_to_right():
     text = "a@b.com_x@d.e @x.y a@b é@b.c q.w@x-y.z.. 1.2.3.4 1.2.3.400"
     assert [text[a:b] for kind, a, b in pii.strict(text)] == ["a@b.com", "_x@d.e", "q.w@x-y.z", "1.2.3.4"]
