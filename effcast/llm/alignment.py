@@ -18,33 +18,30 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from effcast.llm.components import settle
 from effcast.llm.encode import ByteLevelEncoder, PieceEncoder
 
 #: Characters of text that are aligned at once; they make a block.
-BLOCK = 1_000_000
+BLOCK = 500_000
 #: An id pair is the first id times this, plus the second; it takes so many bits.
 SIDE, PAIR_BITS = 1 << 20, 40
 ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, groups string, block long, pairs array<bigint>, "
-           "times array<bigint>")
+           "times array<bigint>, block_pairs array<bigint>, block_docs array<bigint>")
 
 
-def blocks(texts: pa.Array) -> Iterator[list[str]]:
-    """Consecutive texts, empty for null, of about ``BLOCK`` characters together."""
+def blocks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Consecutive texts, empty for null, of about ``BLOCK`` characters together, and the place of the first."""
     own, size = [], 0
-    for text in texts:
+    for place, text in enumerate(texts):
         own.append(text.as_py() or "")
         size += len(own[-1])
-        if size > BLOCK:
-            yield own
+        if size > BLOCK or place + 1 == len(texts):
+            yield place + 1 - len(own), own
             own, size = [], 0
-    if own:
-        yield own
 
 
 def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -112,53 +109,58 @@ def align_block(texts: list[str], one: Side, two: Side) -> dict[str, list]:
     n = len(texts)
     cuts = np.cumsum([0] + [len(x) + len(y) for x, y in zip(ids_a, ids_b)]).tolist()
     per_doc = np.searchsorted(doc, np.arange(n + 1)).tolist()
+    in_block = np.unique(pairs, return_counts=True, sorted=False)
     return {"n_a": list(map(len, ids_a)), "n_b": list(map(len, ids_b)),
             "n_groups": np.bincount(doc_a[first_a], minlength=n), "n_links": np.bincount(doc_a[first_a], links, n).astype(int),
             "groups": [b"".join(parts[x:y])[:-1].decode() for x, y in zip(cuts, cuts[1:])],
             "block": [uuid.uuid4().int >> 65] * n,
             "pairs": [pairs[x:y] for x, y in zip(per_doc, per_doc[1:])],
-            "times": [times[x:y] for x, y in zip(per_doc, per_doc[1:])]}
+            "times": [times[x:y] for x, y in zip(per_doc, per_doc[1:])],
+            "block_pairs": [in_block[0]] + [None] * (n - 1), "block_docs": [in_block[1]] + [None] * (n - 1)}
 
 
-def align(text: str | Column, byte_level: bytes, sentence_piece: bytes) -> Column:
-    """Struct that aligns the ids A of a byte-level BPE tokenizer with the ids B of a sentence-piece one.
+def align(docs: DataFrame, keep: list[str], byte_level: bytes, sentence_piece: bytes, text: str = "text") -> DataFrame:
+    """The columns ``keep`` of every row, and how two tokenizers' ids of its text match (the columns ``ALIGNED``).
 
-    Both are given as the contents of their files; A gets a space before the
-    text, as B adds one itself.  ``groups`` reads ``a1,a2|b1;a3|b2,b3``; ``pairs``
-    are the distinct linked ids (see ``SIDE``) with the ``times`` each is linked.
-    Texts that are null, empty, or spelled otherwise by either side have no
-    tokens.  Write the struct before reading it twice: ``block``, common to
-    documents aligned together, is drawn at random.
+    A is a byte-level BPE tokenizer, B a sentence-piece one, both given as the
+    contents of their files; A gets a space before the text, as B adds one itself.
+    ``groups`` reads ``a1,a2|b1;a3|b2,b3``; ``pairs`` are the distinct linked ids
+    (see ``SIDE``) with the ``times`` each is linked.  Texts that are null, empty, or
+    spelled otherwise by either side have no tokens.  Documents aligned together
+    share a ``block``, whose first row lists its pairs and how many documents link
+    each.  Blocks are numbered at random, so write the table before reading it twice.
     """
-    kind = T._parse_datatype_string(ALIGNED)
-    sides = []
+    slim = docs.select(*keep, F.col(text).alias("_text"))
+    own = T._parse_datatype_string(ALIGNED)
+    kinds = to_arrow_type(own)
 
-    def aligned(texts: pa.Array) -> pa.Array:
-        if not sides:
-            sides.extend([Side(ByteLevelEncoder(byte_level, plain=True), 0), Side(PieceEncoder(sentence_piece), 1)])
-        done = [align_block(own, *sides) for own in blocks(texts)]
-        fields = to_arrow_type(kind)
-        return pa.concat_arrays([pa.StructArray.from_arrays(
-            [pa.array(columns[field.name], field.type) for field in fields], fields=list(fields)) for columns in done]
-            or [pa.array([], fields)])
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = Side(ByteLevelEncoder(byte_level, plain=True), 0), Side(PieceEncoder(sentence_piece), 1)
+        for batch in batches:
+            for start, texts in blocks(batch["_text"]):
+                kept = [batch[name].slice(start, len(texts)) for name in keep]
+                columns = align_block(texts, *sides)
+                yield pa.record_batch([*kept, *(pa.array(columns[kind.name], kind.type) for kind in kinds)],
+                                      names=[*keep, *(kind.name for kind in kinds)])
 
-    return F.arrow_udf(aligned, kind).asNondeterministic()(text)
+    return slim.mapInArrow(aligned, T.StructType([*slim.select(*keep).schema.fields, *own.fields]))
 
 
 def link_counts(aligned: DataFrame, keep: list[str]) -> DataFrame:
     """Judge each document's links by how many documents link the same ids.
 
-    ``aligned`` is a written table with ``block``, ``pairs`` and ``times``.  The
+    ``aligned`` is a written table of what ``align`` adds.  The
     columns ``keep`` stay; ``n_best`` counts links whose ids no other partner of
     the first id beats, ``count_sum`` adds up the documents over all links.
     """
-    in_blocks = settle(aligned.select("block", F.explode("pairs").alias("pair")).groupBy("block", "pair").agg(
-        F.count("*").alias("n")))
+    listed = F.explode(F.arrays_zip("block_pairs", "block_docs"))
+    in_blocks = aligned.select("block", listed.alias("p")).select(F.col("block").alias("of"), F.col("p.block_pairs").alias("pair"),
+                                                                  F.col("p.block_docs").alias("n"))
     totals = in_blocks.groupBy("pair").agg(F.sum("n").alias("n_docs"))
     first = F.floor(F.col("pair") / SIDE)
     highest = totals.groupBy(first.alias("a")).agg(F.max("n_docs").alias("highest"))  # as many rows as A has tokens, at most
-    judged = (in_blocks.select("block", "pair", first.alias("a")).join(totals, "pair").join(F.broadcast(highest), "a")
-              .select("block", "pair", "n_docs", (F.col("n_docs") == F.col("highest")).cast("long").alias("best")))
+    judged = (in_blocks.select("of", "pair", first.alias("a")).join(totals, "pair").join(F.broadcast(highest), "a")
+              .select("of", "pair", "n_docs", (F.col("n_docs") == F.col("highest")).cast("long").alias("best")))
     slim = aligned.select(*keep, "block", "pairs", "times")
     schema = slim.select(*keep).schema.add("n_best", "long").add("count_sum", "long")
 
@@ -177,4 +179,4 @@ def link_counts(aligned: DataFrame, keep: list[str]) -> DataFrame:
         return docs.select(keep).append_column("n_best", [total(column("best"))]).append_column(
             "count_sum", [total(column("n_docs"))])
 
-    return slim.groupBy("block").cogroup(judged.groupBy("block")).applyInArrow(judge, schema)
+    return slim.groupBy("block").cogroup(judged.groupBy("of")).applyInArrow(judge, schema)

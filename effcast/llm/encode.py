@@ -6,6 +6,7 @@ travel with the task, so executors need no copy.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Callable
@@ -19,19 +20,27 @@ from tokenizers import Tokenizer
 #: white space.  Other white space than ASCII's is split elsewhere, so texts with it are encoded whole.
 PIECE = re.compile(r"\s*[^\s!-/:-@\[-`{-~]+|\s*[!-/:-@\[-`{-~]\S*|\s+")
 OTHER_SPACE = re.compile(r"[^\S \t\n\r\f\v]")
-#: Pieces that start with a space, but for the first, and end before one.
-WORD = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?|\s+")
+SPACE = frozenset(" \t\n\r\f\v")
 #: Distinct pieces that a task remembers before it starts afresh, the longest that it keeps, and new ones encoded together.
 REMEMBERED, LONGEST, TOGETHER = 300_000, 64, 50
 
 
-class Remembering:
-    """Encodes texts cut into pieces; a piece that returns is encoded once."""
+class ByteLevelEncoder:
+    """Ids of a byte-level BPE tokenizer, as little-endian unsigned 32-bit integers.
+
+    A piece that returns is encoded once.  ``plain`` takes the names of special
+    tokens inside texts for ordinary text.
+    """
 
-    def __init__(self):
+    def __init__(self, model: bytes, plain: bool = False):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks share a machine already
+        self.tokenizer = Tokenizer.from_buffer(model)
+        self.tokenizer.encode_special_tokens = plain
+        self.sizes = np.array([len(token) for token in self.token_bytes()])
         self.known: dict[str, bytes] = {}
 
-    def encode_pieces(self, pieces: list[list[str]]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        pieces = [[text] if OTHER_SPACE.search(text) else PIECE.findall(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = list(set(chain.from_iterable(pieces)) - self.known.keys())
@@ -42,24 +51,8 @@ class Remembering:
                 del self.known[piece]
         return encoded
 
-
-class ByteLevelEncoder(Remembering):
-    """Ids of a byte-level BPE tokenizer, as little-endian unsigned 32-bit integers.
-
-    ``plain`` takes the names of special tokens inside texts for ordinary text.
-    """
-
-    def __init__(self, model: bytes, plain: bool = False):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_buffer(model)
-        self.tokenizer.encode_special_tokens = plain
-        self.sizes = np.array([len(token) for token in self.token_bytes()])
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return self.encode_pieces([[text] if OTHER_SPACE.search(text) else PIECE.findall(text) for text in texts])
-
     def encode_new(self, pieces: list[str]) -> list[bytes]:
-        words = [piece[:1].isspace() and not piece[-1].isspace() and not OTHER_SPACE.search(piece) for piece in pieces]
+        words = [piece[:1] in SPACE and not piece[-1:].isspace() for piece in pieces]
         others = iter(map(self._ids, self._encodings([piece for piece, word in zip(pieces, words) if not word])))
         found = iter(self._encode_words(list(compress(pieces, words))))
         return [next(found if word else others) for word in words]
@@ -94,19 +87,14 @@ class ByteLevelEncoder(Remembering):
         return out
 
 
-class PieceEncoder(Remembering):
-    """Ids of a sentence-piece tokenizer that puts a space before each text and merges no letters with a space after them."""
+class PieceEncoder:
+    """Ids of a sentence-piece tokenizer, which puts a space before each text."""
 
     def __init__(self, model: bytes):
-        super().__init__()
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = map(WORD.findall, texts)
-        return self.encode_pieces([own[:1] + [word[1:] for word in own[1:]] for own in words])
-
-    def encode_new(self, pieces: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in self.processor.encode(pieces, num_threads=1)]
+        return [array("I", ids).tobytes() for ids in self.processor.encode(texts, num_threads=1)]
 
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id stands for: ``<0xHH>`` is one byte, U+2581 a space; control tokens have none."""

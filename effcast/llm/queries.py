@@ -149,12 +149,10 @@ def token_alignment(spark: SparkSession, root: str, folder: str | None = None, o
     up, and a digest of the groups.  The alignment itself is written to ``out``.
     """
     out = out or work_dir(spark, "token_alignment")
-    aligned = alignment.align(F.col("text"), tokenizer_file("byte_bpe_50k.json", folder),
+    aligned = alignment.align(read_table(spark, root, "documents"), ["doc_id"], tokenizer_file("byte_bpe_50k.json", folder),
                               tokenizer_file("piece_bpe_32k.model", folder))
-    groups = F.col("aligned.groups")
-    read_table(spark, root, "documents").select("doc_id", aligned.alias("aligned")).select(
-        "doc_id", "aligned.*", F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256")).drop(
-        "groups").write.parquet(out)
+    digest_of_groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned.withColumn("groups_sha256", digest_of_groups).drop("groups").write.parquet(out)
     counts = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
     return alignment.link_counts(spark.read.parquet(out), counts).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
