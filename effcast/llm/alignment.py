@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from effcast.llm.encode import ByteLevelEncoder, PieceEncoder
+from effcast.llm.encode import ByteLevelEncoder, PieceEncoder, kept_by_worker
 
 #: Characters of text that are aligned at once; they make a block.
 BLOCK = 500_000
@@ -133,14 +133,16 @@ def align(docs: DataFrame, keep: list[str], byte_level: bytes, sentence_piece: b
     slim = docs.select(*keep, F.col(text).alias("_text"))
     own = T._parse_datatype_string(ALIGNED)
     kinds = to_arrow_type(own)
+    kept = kept_by_worker(docs.sparkSession, lambda: (Side(ByteLevelEncoder(byte_level, plain=True), 0),
+                                                      Side(PieceEncoder(sentence_piece), 1)))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = Side(ByteLevelEncoder(byte_level, plain=True), 0), Side(PieceEncoder(sentence_piece), 1)
+        sides = kept()
         for batch in batches:
             for start, texts in blocks(batch["_text"]):
-                kept = [batch[name].slice(start, len(texts)) for name in keep]
+                own_columns = [batch[name].slice(start, len(texts)) for name in keep]
                 columns = align_block(texts, *sides)
-                yield pa.record_batch([*kept, *(pa.array(columns[kind.name], kind.type) for kind in kinds)],
+                yield pa.record_batch([*own_columns, *(pa.array(columns[kind.name], kind.type) for kind in kinds)],
                                       names=[*keep, *(kind.name for kind in kinds)])
 
     return slim.mapInArrow(aligned, T.StructType([*slim.select(*keep).schema.fields, *own.fields]))

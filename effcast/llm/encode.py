@@ -14,6 +14,7 @@ from itertools import chain, compress
 
 import numpy as np
 import sentencepiece
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 #: Pieces that byte-level BPE never merges across: white space and the letters after it, or from punctuation to the next
@@ -21,8 +22,20 @@ from tokenizers import Tokenizer
 PIECE = re.compile(r"\s*[^\s!-/:-@\[-`{-~]+|\s*[!-/:-@\[-`{-~]\S*|\s+")
 OTHER_SPACE = re.compile(r"[^\S \t\n\r\f\v]")
 SPACE = frozenset(" \t\n\r\f\v")
-#: Distinct pieces that a task remembers before it starts afresh, the longest that it keeps, and new ones encoded together.
-REMEMBERED, LONGEST, TOGETHER = 300_000, 64, 50
+#: Distinct pieces that a worker remembers before it starts afresh, the longest that it keeps, and new ones encoded together.
+REMEMBERED, LONGEST, TOGETHER = 500_000, 64, 50
+
+
+def kept_by_worker(spark: SparkSession, make: Callable) -> Callable:
+    """A function that returns what ``make`` makes, once in each Python worker, which keeps it for later tasks."""
+    kept = spark.sparkContext.broadcast({})  # each worker process has one copy of a broadcast value
+
+    def get():
+        if not kept.value:
+            kept.value["made"] = make()
+        return kept.value["made"]
+
+    return get
 
 
 class ByteLevelEncoder:
@@ -104,15 +117,16 @@ class PieceEncoder:
                 else pieces.id_to_piece(i).replace("▁", " ").encode() for i in range(pieces.get_piece_size())]
 
 
-def token_serializer(model: bytes, end: int, kind: str = "<u4") -> Callable[[], Callable[[list], list[bytes]]]:
+def token_serializer(spark: SparkSession, model: bytes, end: int,
+                     kind: str = "<u4") -> Callable[[], Callable[[list], list[bytes]]]:
     """Serializer of texts, null ones as empty, to the ids of a byte-level BPE tokenizer and an ``end`` id.
 
     ``kind`` is the type of a written id; two bytes hold vocabularies of up to 65,536 tokens.
     """
-    closing = array("I", [end]).tobytes()
+    closing, kept = array("I", [end]).tobytes(), kept_by_worker(spark, lambda: ByteLevelEncoder(model))
 
     def start():
-        encoder = ByteLevelEncoder(model)
+        encoder = kept()
         if len(encoder.sizes) > np.iinfo(kind).max + 1:
             raise ValueError(f"ids of {len(encoder.sizes)} tokens don't fit {kind}")
         written = lambda ids: np.frombuffer(ids + closing, dtype=np.uint32).astype(kind).tobytes()

@@ -123,7 +123,7 @@ def token_records(spark: SparkSession, root: str, folder: str | None = None, out
     Each document ends with id 2.  Files and index go to ``out``.
     """
     out = out or work_dir(spark, "token_records")
-    serializer = token_serializer(tokenizer_file("byte_bpe_50k.json", folder), end=2, kind="<u2")
+    serializer = token_serializer(spark, tokenizer_file("byte_bpe_50k.json", folder), end=2, kind="<u2")
     records.write(read_table(spark, root, "documents"), "doc_id", "text", serializer, out)
     ids = lambda size: F.floor(F.col(size) / 2).cast("long")  # an id takes two bytes
     return records.read(spark, out, widened).select("doc_id", ids("before").alias("start"), ids("length").alias("n_tokens"),

@@ -71,7 +71,7 @@ def record_rows(spark):
 
 def test_record_files_hold_all_documents_in_order(spark, scratch, byte_level):
     docs = record_rows(spark)
-    records.write(docs, "doc_id", "text", encode.token_serializer(BYTE_LEVEL, 2), scratch)
+    records.write(docs, "doc_id", "text", encode.token_serializer(spark, BYTE_LEVEL, 2), scratch)
     ids = lambda text: np.array(byte_level.tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4").tobytes()
     rows = records.read(spark, scratch).orderBy("before").collect()
     expected = Counter((row.doc_id, ids(row.text)) for row in docs.collect())
@@ -94,7 +94,7 @@ def test_record_files_hold_all_documents_in_order(spark, scratch, byte_level):
 
 
 def test_records_are_read_in_one_random_order_per_seed(spark, scratch):
-    records.write(record_rows(spark), "doc_id", "text", encode.token_serializer(BYTE_LEVEL, 2), scratch)
+    records.write(record_rows(spark), "doc_id", "text", encode.token_serializer(spark, BYTE_LEVEL, 2), scratch)
     order = lambda seed: [(r.before, bytes(r.data)) for r in records.shuffled(spark, scratch, seed, 3).collect()]
     assert order(1) == order(1) != order(2)
     assert sorted(order(1)) == sorted((r.before, bytes(r.data)) for r in records.read(spark, scratch).collect())
@@ -111,7 +111,7 @@ def test_damaged_records_are_noticed(spark, scratch):
 
 def test_empty_table_gives_no_records(spark, scratch):
     docs = spark.createDataFrame([], "doc_id string, text string")
-    records.write(docs, "doc_id", "text", encode.token_serializer(BYTE_LEVEL, 2), scratch)
+    records.write(docs, "doc_id", "text", encode.token_serializer(spark, BYTE_LEVEL, 2), scratch)
     assert records.read(spark, scratch).count() == 0
 
 
