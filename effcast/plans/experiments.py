@@ -31,10 +31,6 @@ def read_trial_params(spark: SparkSession, root: str, out: str | None = None) ->
     return valid
 
 
-def trial_params_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return _params(spark, root)[1]
-
-
 def read_trial_progress(spark: SparkSession, root: str) -> DataFrame:
     return src.read_trial_progress(_progress(spark, root))
 

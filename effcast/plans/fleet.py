@@ -13,7 +13,6 @@ from effcast.operators.joins import broadcast_if_small
 from effcast.operators.features import lag_lead_frame, next_target as _next_target
 from effcast.sources.feature_sets import load_feature_set
 from effcast.sources.tables import read_table, task_events, task_usage
-from effcast.sources.trace import read_task_events as validated_events
 
 
 def enriched(spark: SparkSession, root: str, job_ids=None) -> DataFrame:
@@ -148,8 +147,7 @@ def efficiency_by_user(spark: SparkSession, root: str) -> DataFrame:
     the owner lookup, so a user or job holding most rows costs partial
     aggregates, never one task's worth of rows.
     """
-    catalog = read_table(spark, root, "trace_schema")
-    events, _ = validated_events(task_events(spark, root), catalog)
+    events = task_events(spark, root)  # the same rows that give the requests behind Efficiency
     intervals = enriched(spark, root).groupBy("job_id", "end_time").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("efficiency").alias("n_eff"),
         F.sum("efficiency").alias("s_eff"), F.avg("efficiency").alias("efficiency"))
@@ -172,9 +170,7 @@ def efficiency_by_user(spark: SparkSession, root: str) -> DataFrame:
 
 def request_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per job: its first valid request, the updates to it, and how far they moved it."""
-    catalog = read_table(spark, root, "trace_schema")
-    events, _ = validated_events(task_events(spark, root), catalog)
-    return eff.request_drift(events)
+    return eff.request_drift(task_events(spark, root))
 
 
 # Splits and slices --------------------------------------------------------

@@ -17,7 +17,8 @@ from effcast.sources.tables import read_table
 def _scored(spark: SparkSession, root: str, models: DataFrame):
     scaled = ser.minmax_scale(ser.aggregate_mean(enriched(spark, root), FULL_SET, with_count=False), FULL_SET)
     sets = sc.feature_set_table(read_table(spark, root, "feature_sets"))
-    bounds = models.agg(F.max("lookback").alias("L"), F.collect_set("horizon").alias("H")).first()
+    whole = (F.size("feature_names") == F.size("weights")) & (F.size("weights") >= F.col("lookback"))
+    bounds = models.where(whole).agg(F.max("lookback").alias("L"), F.collect_set("horizon").alias("H")).first()
     max_l = max(int(bounds.L or 1), 1)
     horizons = sorted(int(h) for h in (bounds.H or [0]))
     names = sc.canonical_names(FULL_SET, max_l)
@@ -38,10 +39,6 @@ def score_linear_models(spark: SparkSession, root: str, out: str | None = None)
     return scored
 
 
-def linear_model_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(spark, root, read_table(spark, root, "linear_models"))[1]
-
-
 def transfer_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Fleet one-step models on every job, errors in the job's original Efficiency units."""
     models = read_table(spark, root, "linear_models").where(

@@ -30,9 +30,11 @@ def parse_trial_params(trial_params: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     parsed = trial_params.select(*TRIAL_COLUMNS, "params_json",
                                  F.from_json("params_json", _CONFIG, _STRICT).alias("p"))
-    # As the only element of a list, the text must be one object with nothing after it.
+    # The text must be the only element of a list, and what follows it must still be read: one object, nothing after it.
     listed = F.from_json(F.concat(F.lit("["), "params_json", F.lit("]")), "array<map<string,string>>", _STRICT)
-    alone = F.coalesce(F.size(listed) == 1, F.lit(False))
+    followed = F.from_json(F.concat(F.lit('{"v":'), "params_json", F.lit(',"after the text":1}')),
+                           "v map<string,string>, `after the text` int", _STRICT)
+    alone = F.coalesce((F.size(listed) == 1) & (followed["after the text"] == 1), F.lit(False))
     problems = []
     for k in SETTINGS:
         v = F.col(f"p.{k}")

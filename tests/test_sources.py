@@ -242,3 +242,14 @@ def test_csv_row_labels_number_each_job_in_time_order_across_part_files(spark, s
     for _, grp in pdf.groupby("job"):
         assert sorted(grp.label) == list(range(len(grp)))
         assert grp.sort_values("label").end_time.is_monotonic_increasing
+
+
+def test_trial_text_must_be_one_object_and_nothing_else(spark):
+    from effcast.sources.trials import SETTINGS, parse_trial_params
+
+    good = "{" + ", ".join(f'"{name}": 1' for name in SETTINGS) + "}"
+    texts = [good, f"\n {good}\t", good + "] junk", good + "} junk", good + ", " + good, good + ', "y": 2', good + " x", "[" + good + "]", good[:-1]]
+    rows = [(str(n), "e", "d", 1, text) for n, text in enumerate(texts)]
+    valid, rejected = parse_trial_params(spark.createDataFrame(
+        rows, "trial_id string, experiment string, trial_dir string, job_id long, params_json string"))
+    assert sorted(r.trial_id for r in valid.collect()) == ["0", "1"] and rejected.count() == len(texts) - 2
