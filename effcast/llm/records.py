@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import chain
+from struct import Struct
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from effcast.llm.prefix import running_totals
 #: The reversed polynomial of CRC-32C, and the constant added to a rotated checksum.
 POLYNOMIAL, MASK = 0x82F63B78, 0xA282EAD8
 #: Bytes of a piece whose checksum is taken at once.
-SPAN = 4096
+SPAN = 2048
 #: Bytes around the data of a record: its length, and both checksums.
 HEAD, TAIL = 12, 4
 #: Rows serialized, and bytes read, at a time.
@@ -51,15 +53,20 @@ class Checksums:
 
     def __call__(self, data: bytes, lengths: np.ndarray) -> np.ndarray:
         """Checksums of the consecutive pieces of ``data`` that have these lengths."""
-        raw, ends = np.frombuffer(data, dtype=np.uint8).copy(), np.cumsum(lengths)
+        raw, lengths = np.frombuffer(data, dtype=np.uint8).copy(), lengths.astype(np.int64)
+        ends = np.cumsum(lengths)
         starts = ends - lengths
         for place in range(4):  # the register starts with ones, which inverts the first four bytes
             raw[starts[lengths > place] + place] ^= 255
-        rest = np.repeat(ends, lengths) - np.arange(1, len(raw) + 1)
-        effect = self.after[rest % SPAN, raw]
+        place = np.repeat(ends.astype(np.uint32), lengths)
+        place -= np.arange(1, len(raw) + 1, dtype=np.uint32)  # bytes of the piece after this one
+        place &= np.uint32(SPAN - 1)
+        place <<= np.uint32(8)
+        place |= raw
+        effect = self.after.ravel().take(place.astype(np.int64), mode="wrap")
         spans = -(-lengths // SPAN)
-        cuts = np.flatnonzero(rest % SPAN == SPAN - 1)
-        cuts = np.union1d(cuts, starts[lengths > 0])
+        turn = np.arange(spans.sum()) - np.repeat(np.cumsum(spans) - spans, spans)
+        cuts = np.where(turn, np.repeat(ends - spans * SPAN, spans) + turn * SPAN, np.repeat(starts, spans))
         parts = np.bitwise_xor.reduceat(effect, cuts) if len(cuts) else effect
         first = np.cumsum(spans) - spans
         state = np.zeros(len(lengths), dtype=np.uint32)
@@ -79,12 +86,11 @@ def framed(pieces: list[bytes], checksums: Checksums) -> bytes:
     """The records of these pieces of data, one after the other."""
     lengths = np.array([len(piece) for piece in pieces], dtype=np.int64)
     sizes = lengths.astype("<u8")
-    of_sizes = checksums(sizes.tobytes(), np.full(len(pieces), 8))
-    of_data = checksums(b"".join(pieces), lengths)
-    out = []
-    for piece, size, head, tail in zip(pieces, sizes, of_sizes.astype("<u4"), of_data.astype("<u4")):
-        out += [size.tobytes(), head.tobytes(), piece, tail.tobytes()]
-    return b"".join(out)
+    of_sizes = checksums(sizes.tobytes(), np.full(len(pieces), 8)).tolist()
+    of_data = checksums(b"".join(pieces), lengths).tolist()
+    head, tail = Struct("<QI").pack, Struct("<I").pack
+    return b"".join(chain.from_iterable(
+        (head(size, first), piece, tail(last)) for piece, size, first, last in zip(pieces, sizes.tolist(), of_sizes, of_data)))
 
 
 def unframed(block: bytes, lengths: np.ndarray, checksums: Checksums) -> list[bytes]:
