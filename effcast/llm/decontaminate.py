@@ -1,10 +1,11 @@
 """Remove benchmark passages from training text.
 
-Every run of ``size`` consecutive words of a benchmark item goes into a hash
-set that all tasks get.  A scan hashes the word windows of each document,
+All tasks get the benchmark's words and keep a hash of every run of ``size``
+consecutive words of an item.  A scan hashes the word windows of each document,
 looks them up, and compares the words of every find, so equal hashes alone
-never count.  The set holds a bounded number of text bytes: a larger
-benchmark is scanned in several passes that add to each other's finds.
+never count.  A word takes some 30 bytes there, so benchmarks up to
+``PASS_BYTES`` take one scan; a larger one is scanned in several passes that
+add to each other's finds.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from effcast.llm.quality import unused_name
 from effcast.llm.text import value_function
 
 #: Words of an item in one window, and benchmark text bytes that one pass broadcasts.
-WINDOW, PASS_BYTES = 10, 2_000_000
+WINDOW, PASS_BYTES = 10, 24_000_000
 #: Lower-cases A-Z and turns the other ASCII characters but digits into spaces.
 NORMAL = bytes(b | 0x20 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 FOUND = "n_words long, spans array<struct<start: int, end: int>>, items array<string>"
@@ -43,38 +44,45 @@ def window_hashes(tokens: list[bytes], sizes: list[int]) -> dict[int, np.ndarray
     return out
 
 
-def item_windows(items: list[tuple[str, str]], size: int) -> dict[tuple[bytes, ...], set[str]]:
-    """Items that hold each word window."""
-    owners: dict[tuple[bytes, ...], set[str]] = {}
-    for item, text in items:
-        tokens = plain_words(text)
-        n = min(size, len(tokens))
-        for i in range(len(tokens) - n + 1 if n else 0):
-            owners.setdefault(tuple(tokens[i:i + n]), set()).add(item)
-    return owners
-
-
 class Windows:
-    """Word windows with their items, found by hash; made where it is used, as word hashes differ between processes."""
+    """Word windows of items, found by hash; made where it is used, as word hashes differ between processes.
+
+    Windows are places in one long list of words, kept as bytes.  A window that
+    an item repeats is kept once.
+    """
 
-    def __init__(self, owners: dict[tuple[bytes, ...], set[str]]):
-        by_size: dict[int, list[int]] = {}
-        for window in owners:
-            n = len(window)
-            by_size.setdefault(n, []).append(int(window_hashes(list(window), [n])[n][0]))
-        self.owners = owners
-        self.hashes = {n: np.unique(np.array(h, dtype=np.uint64)) for n, h in by_size.items()}
+    def __init__(self, items: list[tuple[str, bytes]], size: int):
+        """``items``: names and plain words, joined by spaces."""
+        self.names = [name for name, _ in items]
+        self.text = b" ".join(words for _, words in items)
+        tokens = self.text.split()
+        lengths = np.array([words.count(b" ") + 1 for _, words in items], dtype=np.int64)
+        ends = np.cumsum(lengths)
+        self.offsets = np.concatenate(([0], np.cumsum(np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens)) + 1)))
+        owner = np.repeat(np.arange(len(items)), lengths)
+        sizes = np.minimum(lengths, size)
+        self.by_size = {}
+        for n, hashes in window_hashes(tokens, sorted(set(sizes.tolist()))).items():
+            at = np.arange(len(hashes))
+            own = owner[:len(hashes)]
+            at = at[(sizes[own] == n) & (at + n <= ends[own])]
+            at = at[np.lexsort((owner[at], hashes[at]))]
+            again = (hashes[at][1:] == hashes[at][:-1]) & (owner[at][1:] == owner[at][:-1])
+            at = at[np.concatenate(([True], ~again))[:len(at)]]
+            self.by_size[n] = hashes[at], at.astype(np.int32), owner[at].astype(np.int32)
 
     def find(self, tokens: list[bytes]) -> list[tuple[int, int, set[str]]]:
         """Start, end and items of every window that occurs in the words."""
         found = []
-        for n, hashes in window_hashes(tokens, list(self.hashes)).items():
-            known = self.hashes[n]
-            at = np.searchsorted(known, hashes)
-            at[at == len(known)] = 0
-            for i in np.flatnonzero(known[at] == hashes):
-                if owners := self.owners.get(tuple(tokens[i:i + n])):
-                    found.append((int(i), int(i) + n, owners))
+        for n, hashes in window_hashes(tokens, list(self.by_size)).items():
+            known, places, owners = self.by_size[n]
+            first = np.searchsorted(known, hashes)
+            for i in np.flatnonzero(known[np.minimum(first, len(known) - 1)] == hashes):
+                window, last = b" ".join(tokens[i:i + n]), np.searchsorted(known, hashes[i], "right")
+                same = {self.names[owners[k]] for k in range(first[i], last)
+                        if self.text[self.offsets[places[k]]:self.offsets[places[k] + n] - 1] == window}
+                if same:
+                    found.append((int(i), int(i) + n, same))
         return found
 
 
@@ -104,11 +112,12 @@ def scan(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str
     found = docs.withColumn(into, F.lit(None).cast(f"struct<{FOUND.replace(' long', ': long').replace(' array', ': array')}>"))
     for k in range(passes):
         some = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k) if passes > 1 else items
-        shared = spark.sparkContext.broadcast(item_windows([tuple(r) for r in some.collect()], size))
+        plain = [(r.item, b" ".join(plain_words(r.text))) for r in some.collect()]
+        shared = spark.sparkContext.broadcast([item for item in plain if item[1]])
 
         def look(value, before, shared=shared, ready=[]):
             if not ready:
-                ready.append(Windows(shared.value))
+                ready.append(Windows(shared.value, size))
             tokens = plain_words(value)
             new = ready[0].find(tokens)
             spans, owners = [(a, b) for a, b, _ in new], set().union(*(o for _, _, o in new))

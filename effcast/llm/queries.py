@@ -101,15 +101,18 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def token_counts(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+def token_counts(spark: SparkSession, root: str, vocabulary: str | None = None, out: str | None = None) -> DataFrame:
     """Tokens of every document before and after masking personal data, and how much was encoded again.
 
+    The masked texts' segment trees go to ``out``, where later edits find them.
     ``vocabulary``: a file of token ranks; by default one in the folder that ``TOKENIZER_DIR`` names.
     """
     ranks = tokens.read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     masks = value_function(pii.masks, "array<struct<start: int, end: int, text: string>>")
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return tokens.recount(docs, masks("text"), ranks).select("doc_id", "tokens.*")
+    out = out or work_dir(spark, "token_trees")
+    tokens.recount(docs, masks("text"), ranks).select("doc_id", "tokens.*").write.parquet(out)
+    return spark.read.parquet(out).drop("tree")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:

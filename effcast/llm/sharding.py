@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from effcast.llm.components import settle
 from effcast.llm.prefix import running_totals
+from effcast.llm.quality import unused_name
 
 #: Bytes that a document takes besides its text.
 OVERHEAD = 8
@@ -31,16 +32,17 @@ def place(rows: DataFrame, order: list[str], size: str, shards: int) -> DataFram
 
     Rows are ordered by the columns ``order``, nulls first; rows alike in them may
     swap places.  Sizes must be positive.  An empty table stays empty.
+    Columns named ``shard`` and ``slot`` are replaced; all others stay.
     """
+    part, one, start, row, first = (unused_name(rows, n) for n in ("part", "one", "start", "row", "first"))
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = rows.repartitionByRange(parts, *order)
-    placed = settle(spread.withColumn("part", F.spark_partition_id()).withColumn("one", F.lit(1).cast("long")))
-    summed = running_totals(placed, [], "part", order, {"start": size, "row": "one"})
+    spread = rows.drop("shard", "slot").repartitionByRange(parts, *order)
+    placed = settle(spread.withColumn(part, F.spark_partition_id()).withColumn(one, F.lit(1).cast("long")))
+    summed = running_totals(placed, [], part, order, {start: size, row: one})
     total = placed.agg(F.sum(size)).first()[0] or 1
-    cut = settle(summed.withColumn("shard", F.expr(f"cast(cast(start as decimal(38,0)) * {shards} div {total} as int)")))
-    first = cut.groupBy("shard").agg(F.min("row").alias("first"))
-    return cut.join(F.broadcast(first), "shard").withColumn("slot", F.col("row") - F.col("first")).drop(
-        "part", "one", "start", "row", "first")
+    cut = settle(summed.withColumn("shard", F.expr(f"cast(cast({start} as decimal(38,0)) * {shards} div {total} as int)")))
+    firsts = cut.groupBy("shard").agg(F.min(row).alias(first))
+    return cut.join(F.broadcast(firsts), "shard").withColumn("slot", F.col(row) - F.col(first)).drop(part, one, start, row, first)
 
 
 def shard(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -5,7 +5,8 @@ wherever white space follows a visible character.  A text is cut at such
 places into leaves of a few hundred characters; a segment tree over their token
 counts gives the total.  An edit touches some leaves: only they, and
 neighbours whose cut an edit has undone, are encoded again, and the sums above
-them are updated.
+them are updated.  The leaves' lengths and counts come back as a column, from
+which a later round of edits rebuilds the tree without encoding anything.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import base64
 import re
 from bisect import bisect_right
+from itertools import accumulate
 
 import tiktoken
 from pyspark.sql import Column, DataFrame
@@ -25,7 +27,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Characters after which a leaf ends at the next cut.
 LEAF = 512
 CUT = re.compile(r"(?<=\S)(?=\s)")
-COUNTS = "n_tokens long, n_tokens_after long, n_leaves long, n_encoded_again long"
+COUNTS = ("n_tokens long, n_tokens_after long, n_leaves long, n_encoded_again long, "
+          "tree array<struct<chars: int, tokens: int>>")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -48,19 +51,29 @@ def leaves(text: str) -> list[str]:
 class CountTree:
     """Token counts of a text's leaves, with the sum of every subtree."""
 
-    def __init__(self, text: str, count):
-        self.count, self.leaves = count, leaves(text)
+    def __init__(self, text: str, count, kept: list[tuple[int, int]] | None = None):
+        """``kept``: characters and tokens of the text's leaves, if known; ignored if they don't add up to the text."""
+        self.count, self.encoded = count, 0
+        if kept and sum(chars for chars, _ in kept) == len(text):
+            ends = list(accumulate(chars for chars, _ in kept))
+            self.leaves, counts = [text[a:b] for a, b in zip([0, *ends], ends)], [n for _, n in kept]
+        else:
+            self.leaves = leaves(text)
+            counts = [count(leaf) for leaf in self.leaves]
         self.size = 1 << max(len(self.leaves) - 1, 0).bit_length()
-        self.sums = [0] * self.size + [count(leaf) for leaf in self.leaves]
+        self.sums = [0] * self.size + counts
         self.sums += [0] * (2 * self.size - len(self.sums))
         for node in range(self.size - 1, 0, -1):
             self.sums[node] = self.sums[2 * node] + self.sums[2 * node + 1]
-        self.encoded = 0
 
     @property
     def total(self) -> int:
         return self.sums[1]
 
+    def kept(self) -> list[tuple[int, int]]:
+        """Characters and tokens of every leaf with text."""
+        return [(len(leaf), n) for leaf, n in zip(self.leaves, self.sums[self.size:]) if leaf]
+
     def set_leaf(self, place: int, text: str) -> None:
         """Encode one leaf anew and update the sums above it."""
         node, self.leaves[place] = self.size + place, text
@@ -111,23 +124,48 @@ class CountTree:
             self.set_leaf(place, new[place])
 
 
+def in_order(edits) -> list[tuple[int, int, str]]:
+    return [(e["start"], e["end"], e["text"] or "") for e in edits or []]
+
+
+def edited(text: Column | str, edits: Column) -> Column:
+    """The text after its edits; null stays null."""
+
+    def replace(value, changes):
+        if value is None:
+            return None
+        parts, at = [], 0
+        for start, end, new in in_order(changes):
+            parts += [value[at:start], new]
+            at = end
+        return "".join([*parts, value[at:]])
+
+    return value_function(replace, "string", 2)(text, edits)
+
+
 def recount(docs: DataFrame, edits: Column, ranks: dict[bytes, int], text: str = "text",
-            pattern: str = PATTERN, into: str = "tokens") -> DataFrame:
-    """Add a struct of token counts before and after edits, and how many leaves they touched.
+            pattern: str = PATTERN, into: str = "tokens", tree: Column | None = None) -> DataFrame:
+    """Add a struct of token counts before and after edits, how many leaves they touched, and the edited text's ``tree``.
 
     ``edits`` is an array of ``start``, ``end`` and ``text`` per row, in order
-    and without overlap, in characters of the text.  Null and empty texts have
-    no tokens; null edits change nothing.  A column named ``into`` is replaced.
+    and without overlap, in characters of the text.  ``tree`` is what an earlier
+    round returned for the present text; without it the whole text is encoded
+    first.  Null and empty texts have no tokens; null edits change nothing.  A
+    column named ``into`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    known = F.lit(None).cast("array<struct<chars: int, tokens: int>>") if tree is None else tree
 
-    def measure(value, changes, ready=[]):
+    def measure(value, given, ready=[]):
         if not ready:
             ready.append(tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=shared.value, special_tokens={}))
-        tree = CountTree(value or "", lambda piece: len(ready[0].encode_ordinary(piece)))
-        before, n = tree.total, len(tree.leaves)
-        if changes:
-            tree.edit([(c["start"], c["end"], c["text"] or "") for c in changes])
-        return {"n_tokens": before, "n_tokens_after": tree.total, "n_leaves": n, "n_encoded_again": tree.encoded}
-
-    return docs.withColumn(into, value_function(measure, COUNTS, 2)(F.col(text), edits))
+        kept = [(leaf["chars"], leaf["tokens"]) for leaf in given["tree"] or []]
+        counted = CountTree(value or "", lambda piece: len(ready[0].encode_ordinary(piece)), kept)
+        before, n = counted.total, len(counted.leaves)
+        if given["edits"]:
+            counted.edit(in_order(given["edits"]))
+        return {"n_tokens": before, "n_tokens_after": counted.total, "n_leaves": n, "n_encoded_again": counted.encoded,
+                "tree": [{"chars": chars, "tokens": found} for chars, found in counted.kept()]}
+
+    given = F.struct(edits.alias("edits"), known.alias("tree"))
+    return docs.withColumn(into, value_function(measure, COUNTS, 2)(F.col(text), given))

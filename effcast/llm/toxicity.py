@@ -26,10 +26,9 @@ from pyspark.sql import functions as F
 from effcast.llm.components import settle
 from effcast.llm.text import value_function
 
-#: Most labelled texts that fill the lexicons and train the classifier.
-LABELLED = 8_000
-#: Numbers of lexicons and of stems in all of them.
-LEXICONS, STEMS = 16, 2_048
+#: Most labelled texts that fill the lexicons and train the classifier, and most stems in all lexicons.
+LABELLED, STEMS = 8_000, 2_048
+LEXICONS = 16
 #: Standard errors by which over half of the labelled texts with a stem must be toxic.
 SURENESS = 2.0
 #: Lengths of word beginnings that count as stems, besides whole words.
@@ -113,8 +112,8 @@ def fires(text: str | None, members: dict[str, set[int]], heads: set[str]) -> li
     return sorted(votes) + [LEXICONS + i for i, pattern in enumerate(SHOUTING) if pattern.search(text or "")]
 
 
-def choose_stems(sample: DataFrame, text: str, toxic: str) -> tuple[list[str], float]:
-    """Stems that surely lean towards toxic texts of a labelled sample, most frequent first, and the toxic share."""
+def choose_stems(sample: DataFrame, text: str, toxic: str, most: int) -> tuple[list[str], float]:
+    """At most so many stems that surely lean towards toxic texts of a labelled sample, commonest first, and the toxic share."""
     n, bad = sample.agg(F.count("*"), F.sum(toxic)).first()
     bad = bad or 0
     each = sample.select(F.col(toxic).alias("toxic"), F.explode(value_function(lambda t: list(stems(t)), "array<string>")(text)).alias("stem"))
@@ -122,7 +121,7 @@ def choose_stems(sample: DataFrame, text: str, toxic: str) -> tuple[list[str], f
     part, z = F.col("bad") / F.col("n"), SURENESS
     least = (part + z * z / (2 * F.col("n")) - z * F.sqrt((part * (1 - part) + z * z / (4 * F.col("n"))) / F.col("n"))) / (
         1 + z * z / F.col("n"))
-    rows = counts.where(least > 0.5).orderBy(F.desc("bad"), "n", "stem").limit(STEMS)
+    rows = counts.where(least > 0.5).orderBy(F.desc("bad"), "n", "stem").limit(most)
     return [r.stem for r in rows.collect()], min(max(bad / max(n, 1), 0.01), 0.5)
 
 
@@ -132,34 +131,36 @@ def sampled(df: DataFrame, key: str, most: int) -> DataFrame:
 
 
 def score(docs: DataFrame, labels: DataFrame, may_learn: Column, doc_id: str = "doc_id", text: str = "text",
-          toxic: str = "toxic", into: str = "toxicity") -> DataFrame:
+          toxic: str = "toxic", into: str = "toxicity", labelled: int = LABELLED, most_stems: int = STEMS) -> DataFrame:
     """Add ``into``, the probability that a text is toxic.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1); rows for which
     ``may_learn`` (over ``doc_id``) is false or null teach nothing.  At most
-    ``LABELLED`` labelled texts fill the lexicons and train the classifier; votes are counted over all documents.
+    ``labelled`` labelled texts fill the lexicons and train the classifier, whose
+    vocabulary is the ``most_stems`` stems found in most toxic ones; votes are counted over all documents.
     Null and empty texts get the score of a text without any known stem.  A
     column named ``into`` is replaced.  Without toxic labels every score is low.
     """
     known = labels.where(may_learn & F.col(toxic).isNotNull()).groupBy(doc_id).agg(F.max(toxic).alias("toxic"))
-    lessons = settle(docs.select(doc_id, F.col(text).alias("text")).join(F.broadcast(sampled(known, doc_id, LABELLED)), doc_id))
-    chosen, share = choose_stems(lessons, "text", "toxic")
+    lessons = settle(docs.select(doc_id, F.col(text).alias("text")).join(F.broadcast(sampled(known, doc_id, labelled)), doc_id))
+    chosen, share = choose_stems(lessons, "text", "toxic", most_stems)
     members, heads, voters = lexicons(chosen), heads_of(chosen), LEXICONS + len(SHOUTING)
 
     vote = value_function(lambda t: fires(t, members, heads), "array<int>")
-    votes = docs.select(vote(text).alias("votes")).groupBy("votes").count()
+    votes = settle(docs.select(vote(text).alias("votes")).groupBy("votes").count())
     pairs = votes.select("count", F.explode("votes").alias("a"), "votes").select("count", "a", F.explode("votes").alias("b"))
     together = np.zeros((voters, voters))
     for row in pairs.groupBy("a", "b").agg(F.sum("count").alias("n")).collect():
         together[row.a, row.b] = row.n
-    model = fit_label_model(together, docs.count(), share)
+    model = fit_label_model(together, votes.agg(F.sum("count")).first()[0] or 0, share)
 
     place = {stem: i for i, stem in enumerate(chosen)}
-    texts = [r.text for r in lessons.select("text").collect()]
-    features, seen = np.zeros((len(texts), len(chosen)), dtype=np.float32), np.zeros((len(texts), voters))
-    for i, value in enumerate(texts):
-        features[i, [place[s] for s in known_stems(value, place, heads)]] = 1
-        seen[i, fires(value, members, heads)] = 1
+    seen_stems = value_function(lambda t: sorted(place[s] for s in known_stems(t, place, heads)), "array<int>")
+    rows = lessons.select(seen_stems("text").alias("stems"), vote("text").alias("votes")).collect()
+    features, seen = np.zeros((len(rows), len(chosen)), dtype=np.float32), np.zeros((len(rows), voters))
+    for i, row in enumerate(rows):
+        features[i, row.stems] = 1
+        seen[i, row.votes] = 1
     weights = train_linear(features, model.posterior(seen).astype(np.float32))
     known_weights, base = dict(zip(chosen, weights.tolist())), float(weights[-1])
 
