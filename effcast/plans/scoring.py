@@ -14,8 +14,14 @@ from effcast.session import work_dir
 from effcast.sources.tables import read_table
 
 
-def _scored(spark: SparkSession, root: str, models: DataFrame):
-    scaled = ser.minmax_scale(ser.aggregate_mean(enriched(spark, root), FULL_SET, with_count=False), FULL_SET)
+def stored_series(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The mean interval series of all jobs, written once so that every later branch reads it instead of the trace."""
+    ser.aggregate_mean(enriched(spark, root), FULL_SET, with_count=False).write.parquet(f"{out}/series")
+    return spark.read.parquet(f"{out}/series")
+
+
+def _scored(spark: SparkSession, root: str, series: DataFrame, models: DataFrame):
+    scaled = ser.minmax_scale(series, FULL_SET)
     sets = sc.feature_set_table(read_table(spark, root, "feature_sets"))
     whole = (F.size("feature_names") == F.size("weights")) & (F.size("weights") >= F.col("lookback"))
     bounds = models.where(whole).agg(F.max("lookback").alias("L"), F.collect_set("horizon").alias("H")).first()
@@ -34,8 +40,9 @@ def score_linear_models(spark: SparkSession, root: str, out: str | None = None)
     Models with inconsistent weights or unknown features go to
     ``out/quarantine`` with a reason.
     """
-    scored, rejected = _scored(spark, root, read_table(spark, root, "linear_models"))
-    rejected.write.parquet(f"{out or work_dir(spark, 'score_linear_models')}/quarantine")
+    out = out or work_dir(spark, "score_linear_models")
+    scored, rejected = _scored(spark, root, stored_series(spark, root, out), read_table(spark, root, "linear_models"))
+    rejected.write.parquet(f"{out}/quarantine")
     return scored
 
 
@@ -43,7 +50,7 @@ def transfer_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Fleet one-step models on every job, errors in the job's original Efficiency units."""
     models = read_table(spark, root, "linear_models").where(
         F.col("job_id").isNull() & (F.col("kind") == "one_step") & (F.col("horizon") == 0))
-    scored, _ = _scored(spark, root, models)
-    stats = ser.fit_minmax(ser.aggregate_mean(enriched(spark, root), [TARGET], with_count=False), [TARGET])
-    original = ser.inverse_scale(scored, stats, ["y", "yhat"])
+    series = stored_series(spark, root, work_dir(spark, "transfer_scoring"))
+    scored, _ = _scored(spark, root, series, models)
+    original = ser.inverse_scale(scored, ser.fit_minmax(series, [TARGET]), ["y", "yhat"])
     return rmse_by(original, ["model_id", "job_id"])
