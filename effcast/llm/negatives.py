@@ -109,8 +109,9 @@ def _search_all(anchors: DataFrame, rows: DataFrame, blocks: int, groups: int, s
                     out["score"] += scores.tolist()
         return pa.table({name: pa.array(values, pa.int64()) for name, values in out.items()})
 
+    # Both sides number blocks and groups as int: equal numbers of different types would go to different tasks.
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    dealt = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n))
+    dealt = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
     asked = anchors.select("*", dealt("anchor", groups).alias("group"), each(blocks).alias("block"))
     own = rows.select("*", dealt("id", blocks).alias("block"), each(groups).alias("group"))
     answers = asked.groupBy("block", "group").cogroup(own.groupBy("block", "group")).applyInArrow(answer, FOUND)

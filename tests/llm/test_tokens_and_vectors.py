@@ -204,6 +204,19 @@ def test_hard_negatives_with_ties_gaps_and_large_components(spark, monkeypatch):
     assert negatives.mine(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_anchors_meet_every_block_when_tasks_are_not_merged(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, int(rng.integers(3)), rng.normal(size=4).tolist()) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        assert sorted(map(tuple, negatives.mine(table, F.col("vec_id") % 10 == 0).collect())) == plain_negatives(rows, 10)
+    finally:
+        spark.conf.set(merging, before)
+
+
 def test_search_stops_before_it_has_seen_every_row():
     rows = np.zeros((1000, 2), dtype=np.float32)
     rows[:, 0] = np.arange(1000)
