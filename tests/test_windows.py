@@ -3,6 +3,7 @@
 import pytest
 
 from effcast.operators import splits as spl
+from effcast.operators.features import filled_lags, latest_lags
 from effcast.operators.series import aggregate, minmax_scale
 from effcast.plans import examples
 from effcast.plans.fleet import enriched
@@ -55,3 +56,16 @@ def test_examples_from_other_interval_aggregations(spark, tiny, scratch, agg):
     scaled = minmax_scale(series, ["efficiency"]).where("efficiency is not null")
     both = found.join(scaled, ["job_id", "end_time"])
     assert found.count() == scaled.count() == both.where("abs(label - efficiency) < 1e-9").count() > 0
+
+
+def scaled_and_sorts(spark):
+    """A small scaled series, and how often a plan over it sorts rows."""
+    rows = [(job, t, float(t % 5), float(t * job % 7)) for job in (1, 2) for t in range(20)]
+    series = spark.createDataFrame(rows, "job_id long, end_time long, a double, efficiency double")
+    return minmax_scale(series, ["a", "efficiency"]), lambda df: df._jdf.queryExecution().executedPlan().toString().count("Sort [")
+
+
+def test_lags_need_one_sort(spark):
+    scaled, sorts = scaled_and_sorts(spark)
+    assert sorts(filled_lags(scaled, ["a", "efficiency"], 3, "x")) == 1
+    assert sorts(latest_lags(scaled, ["a", "efficiency"], 3, "x")) == 1
