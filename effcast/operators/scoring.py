@@ -38,8 +38,8 @@ def scoring_frame(scaled: DataFrame, cols: list[str], target: str, max_lookback:
                   horizons: list[int]) -> DataFrame:
     """Filled lag array ``x`` and raw future targets ``y_h<h>`` per job and step."""
     leads = [F.col(target) if h == 0 else F.lead(target, h).over(step_window()) for h in horizons]
-    return filled_lags(scaled, cols, max_lookback, "x").select(
-        "job_id", "end_time", "x", F.array(*leads).alias("y_by_horizon"))
+    return filled_lags(scaled.withColumn("y_by_horizon", F.array(*leads)), cols, max_lookback, "x").select(
+        "job_id", "end_time", "x", "y_by_horizon")
 
 
 def resolve_models(models: DataFrame, sets: DataFrame, names: list[str]) -> tuple[DataFrame, DataFrame]:

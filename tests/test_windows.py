@@ -2,6 +2,7 @@
 
 import pytest
 
+from effcast.operators import scoring
 from effcast.operators import splits as spl
 from effcast.operators.features import filled_lags, latest_lags
 from effcast.operators.series import aggregate, minmax_scale
@@ -69,3 +70,8 @@ def test_lags_need_one_sort(spark):
     scaled, sorts = scaled_and_sorts(spark)
     assert sorts(filled_lags(scaled, ["a", "efficiency"], 3, "x")) == 1
     assert sorts(latest_lags(scaled, ["a", "efficiency"], 3, "x")) == 1
+
+
+def test_scoring_frame_needs_one_sort(spark):
+    scaled, sorts = scaled_and_sorts(spark)
+    assert sorts(scoring.scoring_frame(scaled, ["a", "efficiency"], "efficiency", 3, [0, 2])) == 1
