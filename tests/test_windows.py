@@ -75,3 +75,8 @@ def test_lags_need_one_sort(spark):
 def test_scoring_frame_needs_one_sort(spark):
     scaled, sorts = scaled_and_sorts(spark)
     assert sorts(scoring.scoring_frame(scaled, ["a", "efficiency"], "efficiency", 3, [0, 2])) == 1
+
+
+def test_multi_horizon_examples_need_one_sort(spark):
+    scaled, sorts = scaled_and_sorts(spark)
+    assert sorts(examples.multi_horizon_frame(scaled, ["a", "efficiency"], "efficiency", 3, [0, 2])) == 1
