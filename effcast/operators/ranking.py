@@ -42,7 +42,7 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column], rank: str
     before = in_group.orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select("_t", *names, "_first",
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
-                           F.sum("_n").over(in_group).alias("_size"))
+                           F.sum("_n").over(in_group).alias("_size")).checkpoint()
     cond = [numbered["_task"] == slices["_t"]] + [numbered[g].eqNullSafe(slices[n]) for g, n in zip(group, names)]
     joined = numbered.join(broadcast_if_small(slices), cond)
     out = [numbered[c] for c in df.columns]

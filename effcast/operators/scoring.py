@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from effcast.operators.features import filled_lags, lag_name
 from effcast.operators.joins import broadcast_if_small
-from effcast.operators.series import step_window
 from effcast.tasks import ship_by_value
 
 ship_by_value(__name__)
@@ -37,9 +36,8 @@ def canonical_names(cols: list[str], max_lookback: int) -> list[str]:
 def scoring_frame(scaled: DataFrame, cols: list[str], target: str, max_lookback: int,
                   horizons: list[int]) -> DataFrame:
     """Filled lag array ``x`` and raw future targets ``y_h<h>`` per job and step."""
-    leads = [F.col(target) if h == 0 else F.lead(target, h).over(step_window()) for h in horizons]
-    return filled_lags(scaled.withColumn("y_by_horizon", F.array(*leads)), cols, max_lookback, "x").select(
-        "job_id", "end_time", "x", "y_by_horizon")
+    return filled_lags(scaled, cols, max_lookback, "x", target, horizons).select(
+        "job_id", "end_time", "x", F.col("leads").alias("y_by_horizon"))
 
 
 def resolve_models(models: DataFrame, sets: DataFrame, names: list[str]) -> tuple[DataFrame, DataFrame]:
