@@ -10,7 +10,8 @@ import os
 import re
 from array import array
 from collections.abc import Callable
-from itertools import chain, compress
+from itertools import chain, compress, count, islice, repeat
+from operator import is_
 
 import numpy as np
 import sentencepiece
@@ -19,8 +20,8 @@ from tokenizers import Tokenizer
 
 #: Pieces that byte-level BPE never merges across: white space and the letters after it, or from punctuation to the next
 #: white space.  Other white space than ASCII's is split elsewhere, so texts with it are encoded whole.
-PIECE = re.compile(r"\s*[^\s!-/:-@\[-`{-~]+|\s*[!-/:-@\[-`{-~]\S*|\s+")
-OTHER_SPACE = re.compile(r"[^\S \t\n\r\f\v]")
+PIECE = re.compile(r"[ \t-\r]*+(?:[^ \t-\r!-/:-@\[-`{-~]++|[!-/:-@\[-`{-~][^ \t-\r]*+)|[ \t-\r]++")
+OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 SPACE = frozenset(" \t\n\r\f\v")
 #: Distinct pieces that a worker remembers before it starts afresh, the longest that it keeps, and new ones encoded together.
 REMEMBERED, LONGEST, TOGETHER = 500_000, 64, 50
@@ -53,16 +54,21 @@ class ByteLevelEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [[text] if OTHER_SPACE.search(text) else PIECE.findall(text) for text in texts]
+        own = [[text] if OTHER_SPACE.search(text) else PIECE.findall(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list(set(chain.from_iterable(pieces)) - self.known.keys())
+        pieces = list(chain.from_iterable(own))
+        found = list(map(self.known.get, pieces))
+        unknown = list(compress(count(), map(is_, found, repeat(None))))
+        new = list({pieces[place] for place in unknown})
         self.known.update(zip(new, self.encode_new(new)))
-        encoded = [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+        for place in unknown:
+            found[place] = self.known[pieces[place]]
         for piece in new:
             if len(piece) > LONGEST:  # long pieces hardly return
                 del self.known[piece]
-        return encoded
+        in_order = iter(found)
+        return [b"".join(islice(in_order, len(pieces_of_text))) for pieces_of_text in own]
 
     def encode_new(self, pieces: list[str]) -> list[bytes]:
         words = [piece[:1] in SPACE and not piece[-1:].isspace() for piece in pieces]

@@ -233,3 +233,8 @@ def test_search_stops_before_it_has_seen_every_row():
     block.rows = rows.view(Counting)
     ids, scores = block.search(np.array([1, 0], dtype=np.float32), allowed, np.array([-1e9]), np.array([1e9]), 5)[0]
     assert ids.tolist() == [999, 998, 997, 996, 995] and sum(scored) < 100
+
+
+def test_texts_with_other_white_space_are_found():
+    spaces = {char for char in map(chr, range(0x110000)) if char.isspace()}
+    assert {char for char in map(chr, range(0x110000)) if encode.OTHER_SPACE.search(char)} == spaces - encode.SPACE
