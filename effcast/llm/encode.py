@@ -8,22 +8,23 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable
-from itertools import chain, compress, count, islice, repeat
-from operator import is_
+from itertools import compress, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-#: Pieces that byte-level BPE never merges across: white space and the letters after it, or from punctuation to the next
-#: white space.  Other white space than ASCII's is split elsewhere, so texts with it are encoded whole.
-PIECE = re.compile(r"[ \t-\r]*+(?:[^ \t-\r!-/:-@\[-`{-~]++|[!-/:-@\[-`{-~][^ \t-\r]*+)|[ \t-\r]++")
+#: White space beyond ASCII's splits texts in other places, so texts with it are encoded whole.
 OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 SPACE = frozenset(" \t\n\r\f\v")
-#: Distinct pieces that a worker remembers before it starts afresh, the longest that it keeps, and new ones encoded together.
+#: Distinct pieces that a worker remembers before it forgets the older half, the longest that it keeps, and new ones
+#: encoded together.
 REMEMBERED, LONGEST, TOGETHER = 500_000, 64, 50
 
 
@@ -42,8 +43,10 @@ def kept_by_worker(spark: SparkSession, make: Callable) -> Callable:
 class ByteLevelEncoder:
     """Ids of a byte-level BPE tokenizer, as little-endian unsigned 32-bit integers.
 
-    A piece that returns is encoded once.  ``plain`` takes the names of special
-    tokens inside texts for ordinary text.
+    Byte-level BPE never merges from other characters into white space, or from a
+    letter or digit into punctuation.  Texts are cut there, and a piece that
+    returns is encoded once.  ``plain`` takes the names of special tokens inside
+    texts for ordinary text.
     """
 
     def __init__(self, model: bytes, plain: bool = False):
@@ -51,24 +54,43 @@ class ByteLevelEncoder:
         self.tokenizer = Tokenizer.from_buffer(model)
         self.tokenizer.encode_special_tokens = plain
         self.sizes = np.array([len(token) for token in self.token_bytes()])
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        named = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        marks = set(string.punctuation) - set(named)  # names of special tokens stay in one piece
+        words = set(string.ascii_letters + string.digits)
+        chars = [chr(byte) for byte in range(256)]
+        # A text is cut between two bytes if the first one's entry in `before` shares a bit with the second one's in `after`.
+        self.before = bytes(0 if char in SPACE else 3 if char in words else 1 for char in chars)
+        self.after = bytes(1 if char in SPACE else 2 if char in marks else 0 for char in chars)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        own = [[text] if OTHER_SPACE.search(text) else PIECE.findall(text) for text in texts]
+        encoded = [text.encode() for text in texts]
+        data, ends = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        cuts = np.zeros(len(data) + 1, dtype=np.uint8)
+        before, after = (np.frombuffer(data.translate(table), dtype=np.uint8) for table in (self.before, self.after))
+        np.bitwise_and(before[:-1], after[1:], out=cuts[1:-1])
+        for text, start, end in zip(texts, ends.tolist(), ends[1:].tolist()):
+            if not text.isascii() and OTHER_SPACE.search(text):
+                cuts[start:end] = 0
+        cuts[ends] = 1
+        bounds = np.flatnonzero(cuts)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [
+            None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
+        ids = pa.array(self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        by_text = pa.LargeListArray.from_arrays(np.searchsorted(bounds, ends), ids.take(pieces.indices))
+        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of distinct pieces; new ones are encoded and remembered."""
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        pieces = list(chain.from_iterable(own))
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
         found = list(map(self.known.get, pieces))
-        unknown = list(compress(count(), map(is_, found, repeat(None))))
-        new = list({pieces[place] for place in unknown})
-        self.known.update(zip(new, self.encode_new(new)))
-        for place in unknown:
-            found[place] = self.known[pieces[place]]
-        for piece in new:
-            if len(piece) > LONGEST:  # long pieces hardly return
-                del self.known[piece]
-        in_order = iter(found)
-        return [b"".join(islice(in_order, len(pieces_of_text))) for pieces_of_text in own]
+        unknown = [place for place, ids in enumerate(found) if ids is None]
+        for place, ids in zip(unknown, self.encode_new([pieces[place].decode() for place in unknown])):
+            found[place] = ids
+            if len(pieces[place]) <= LONGEST:  # long pieces hardly return
+                self.known[pieces[place]] = ids
+        return found
 
     def encode_new(self, pieces: list[str]) -> list[bytes]:
         words = [piece[:1] in SPACE and not piece[-1:].isspace() for piece in pieces]

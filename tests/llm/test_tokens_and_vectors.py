@@ -238,3 +238,38 @@ def test_search_stops_before_it_has_seen_every_row():
 def test_texts_with_other_white_space_are_found():
     spaces = {char for char in map(chr, range(0x110000)) if char.isspace()}
     assert {char for char in map(chr, range(0x110000)) if encode.OTHER_SPACE.search(char)} == spaces - encode.SPACE
+
+
+def test_symbols_and_punctuation_after_them_stay_together(byte_level):
+    # Made up for the test: symbols, names of special tokens and control characters next to punctuation.
+    for text in ("x\u2014\"y", "so\u2026.\" he", "\u2026) a", "Name\u2122: b\u00ae, c", "a'b's<|endoftext|>'s",
+                 "a\x1c  b\x1f.\x1d \n c"):
+        expected = byte_level.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(byte_level.encode([text])[0], np.uint32).tolist() == expected
+
+
+class CountingLookups(dict):
+    lookups = 0
+
+    def get(self, key, default=None):
+        self.lookups += 1
+        return super().get(key, default)
+
+
+def test_a_piece_is_looked_up_once_for_many_texts():
+    encoder = encode.ByteLevelEncoder(BYTE_LEVEL)
+    encoder.known = CountingLookups()
+    texts = ["one word, and one more word. " * 100] * 20
+    assert encoder.encode(texts) == [encoder._ids(encoder.tokenizer.encode(texts[0]))] * 20
+    assert 0 < encoder.known.lookups < 20
+
+
+def test_only_older_pieces_are_forgotten(monkeypatch):
+    encoder = encode.ByteLevelEncoder(BYTE_LEVEL)
+    monkeypatch.setattr(encode, "REMEMBERED", 10)
+    sizes = []
+    for number in range(100):
+        text = f"a{number} b{number} c{number}"
+        assert encoder.encode([text, "", text]) == [encoder._ids(encoder.tokenizer.encode(t)) for t in (text, "", text)]
+        sizes.append(len(encoder.known))
+    assert 10 < max(sizes) < 20 and min(sizes[2:]) > 5
