@@ -10,7 +10,7 @@ import os
 import re
 import string
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import compress, islice
 
 import numpy as np
@@ -40,6 +40,27 @@ def kept_by_worker(spark: SparkSession, make: Callable) -> Callable:
     return get
 
 
+def distinct_pieces(data: bytes, bounds: np.ndarray) -> pa.DictionaryArray:
+    """The pieces of ``data`` from each bound to the next."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [
+        None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
+
+
+def remembered(known: dict, pieces: pa.DictionaryArray, make: Callable[[list[str]], Iterable]) -> list:
+    """What ``make`` gives for each distinct piece; it is only asked for those that aren't ``known``, which then are."""
+    if len(known) > REMEMBERED:
+        for piece in list(islice(known, len(known) // 2)):
+            del known[piece]
+    distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+    found = list(map(known.get, distinct))
+    unknown = [place for place, made in enumerate(found) if made is None]
+    for place, made in zip(unknown, make([distinct[place].decode() for place in unknown])):
+        found[place] = made
+        if len(distinct[place]) <= LONGEST:  # long pieces hardly return
+            known[distinct[place]] = made
+    return found
+
+
 class ByteLevelEncoder:
     """Ids of a byte-level BPE tokenizer, as little-endian unsigned 32-bit integers.
 
@@ -74,24 +95,11 @@ class ByteLevelEncoder:
                 cuts[start:end] = 0
         cuts[ends] = 1
         bounds = np.flatnonzero(cuts)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [
-            None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
-        ids = pa.array(self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        pieces = distinct_pieces(data, bounds)
+        ids = pa.array(remembered(self.known, pieces, self.encode_new), pa.large_binary())
         by_text = pa.LargeListArray.from_arrays(np.searchsorted(bounds, ends), ids.take(pieces.indices))
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        """Ids of distinct pieces; new ones are encoded and remembered."""
-        if len(self.known) > REMEMBERED:
-            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
-        found = list(map(self.known.get, pieces))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(unknown, self.encode_new([pieces[place].decode() for place in unknown])):
-            found[place] = ids
-            if len(pieces[place]) <= LONGEST:  # long pieces hardly return
-                self.known[pieces[place]] = ids
-        return found
-
     def encode_new(self, pieces: list[str]) -> list[bytes]:
         words = [piece[:1] in SPACE and not piece[-1:].isspace() for piece in pieces]
         others = iter(map(self._ids, self._encodings([piece for piece, word in zip(pieces, words) if not word])))

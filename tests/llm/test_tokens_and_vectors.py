@@ -158,6 +158,38 @@ def test_alignment_equals_a_token_by_token_walk(spark, odd, scratch):
     assert [tuple(row)[1:] for row in rows] == plain_alignment(texts)
 
 
+@pytest.fixture
+def aligner():
+    return alignment.Aligner(alignment.Side(encode.ByteLevelEncoder(BYTE_LEVEL, plain=True), 0),
+                             alignment.Side(encode.PieceEncoder(PIECES), 1))
+
+
+def test_texts_aligned_by_word_equal_texts_aligned_whole(aligner):
+    # Made up for the test: random runs of white space, symbols and token names.
+    parts = [*"    \t\n\r\x1c\x85\xa0\u2028\u3000 aZ\xe91\xbd'!.,<|>_\u2581\u65e5\u044f\U0001f642s\0", " the", "ing", "</s>", "<|endoftext|>",
+             ");\r\n"]
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(parts, size)) for size in rng.integers(0, 25, 2000)] + ["x ", " ", "  ", ""]
+    found = aligner.align(texts)
+    digests = [sha256(groups.encode()).hexdigest() if groups else "" for groups in found["groups"].to_pylist()]
+    expected = [(*row[:4], row[-1]) for row in plain_alignment(texts)]
+    assert list(zip(*(found[name].tolist() for name in ("n_a", "n_b", "n_groups", "n_links")), digests)) == expected
+
+
+def test_a_word_is_aligned_once_for_many_texts(aligner, monkeypatch):
+    asked, align_words = [], aligner.align_words
+    monkeypatch.setattr(aligner, "align_words", lambda words: asked.extend(words) or align_words(words))
+    for _ in range(3):
+        aligner.align(["one word and one more word and one"] * 20)
+    assert sorted(asked) == [" and", " more", " one", " word"]
+
+
+def test_texts_stay_whole_if_tokens_hold_several_words(aligner):
+    aligner.two.spelled.append(b"of the")
+    words, _ = alignment.Aligner(aligner.one, aligner.two).words(["end of the day"])
+    assert words.to_pylist() == [b" end of the day"]
+
+
 def test_alignment_of_empty_tables_and_of_texts_without_tokens(spark, scratch):
     for name, rows in (("none", []), ("blank", [(1, None), (2, "")])):
         spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/{name}/documents.parquet")
